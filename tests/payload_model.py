@@ -122,3 +122,17 @@ def decode_command(data: bytes | None):
         return False, None
     t_ok, ticker = _ticker(doc.get("ticker"))
     return (True, ticker) if t_ok else (False, None)
+
+
+def decode_quantity(data: bytes | None):
+    """(readable, value) for a stored balance payload, read like a trade's ``qty``."""
+    ok, doc = first_json_value(data)
+    if not ok or doc is None:
+        return False, None
+    if isinstance(doc, dict):
+        if set(doc) - {"value"}:
+            return False, None
+        return _value(doc.get("value"))
+    if isinstance(doc, _Num):
+        return _value(doc)
+    return False, None
