@@ -66,7 +66,7 @@ def _combine(op: str, a: Column, b: Column) -> Column:
 
 def time_bucket(ts: Column, seconds: int) -> Column:
     """Bucket id of a timestamp: whole spans of ``seconds`` since the epoch."""
-    return F.floor(F.unix_micros(ts) / F.lit(seconds * 1_000_000)).cast("bigint")
+    return F.floor(F.unix_micros(ts.cast("timestamp")) / F.lit(seconds * 1_000_000)).cast("bigint")
 
 
 def running(df: DataFrame, keys: list[str], order: list[Column], bucket: Column,

@@ -38,31 +38,36 @@ KIND_REQUEST = 2
 POSITION = ["topic", "partition", "offset", "ts", "kind"]
 
 
-def _typed(envelope: DataFrame, kind: int, decoded: Column, keep_value: bool) -> DataFrame:
+def _typed(envelope: DataFrame, kind: int, decoded: Column, keep_value: bool,
+           distinct: bool) -> DataFrame:
     cols = [F.col("topic"), F.col("partition"), F.col("offset"), F.col("timestamp").alias("ts"),
             F.lit(kind).alias("kind"), decoded.alias("_d")]
     if keep_value:
         cols.append(F.col("value"))
-    return distinct_records(envelope.select(*cols))
+    typed = envelope.select(*cols)
+    return distinct_records(typed) if distinct else typed
 
 
-def trade_records(envelope: DataFrame, kind: int, *, keep_value: bool = False) -> DataFrame:
+def trade_records(envelope: DataFrame, kind: int, *, keep_value: bool = False,
+                  distinct: bool = True) -> DataFrame:
     """One row per distinct purchase or sale record, readable or not.
 
     Columns: topic, partition, offset, ts, kind, readable, ticker, has_qty, qty
-    (plus the raw ``value`` when ``keep_value``).
+    (plus the raw ``value`` when ``keep_value``).  With ``distinct`` false,
+    repeated rows of a record are kept (for sources known not to repeat).
     """
-    df = _typed(envelope, kind, decode_trade(F.col("value")), keep_value)
+    df = _typed(envelope, kind, decode_trade(F.col("value")), keep_value, distinct)
     extra = ["value"] if keep_value else []
     return df.select(*POSITION, "_d.readable", "_d.ticker", "_d.has_qty", "_d.qty", *extra)
 
 
-def request_records(envelope: DataFrame, *, keep_value: bool = False) -> DataFrame:
+def request_records(envelope: DataFrame, *, keep_value: bool = False,
+                    distinct: bool = True) -> DataFrame:
     """One row per distinct position-request record, readable or not.
 
     Columns: topic, partition, offset, ts, kind, readable, ticker.
     """
-    df = _typed(envelope, KIND_REQUEST, decode_command(F.col("value")), keep_value)
+    df = _typed(envelope, KIND_REQUEST, decode_command(F.col("value")), keep_value, distinct)
     extra = ["value"] if keep_value else []
     return df.select(*POSITION, "_d.readable", "_d.ticker", *extra)
 

@@ -61,9 +61,22 @@ def read_topic(spark: SparkSession, location: str, *, stream: bool = False, fmt:
             opts.setdefault("endingOffsets", "latest")
         return reader.options(**opts).load().select(*ENVELOPE_COLUMNS)
     reader = (spark.readStream if stream else spark.read).schema(ENVELOPE_SCHEMA)
+    if stream and not _is_dir(spark, location):
+        # A file stream watches a folder; a single-file export is watched by its name.
+        parent, name = location.rstrip("/").rsplit("/", 1)
+        opts.setdefault("pathGlobFilter", name)
+        location = parent
     return reader.format(fmt).options(**opts).load(location).select(*ENVELOPE_COLUMNS)
 
 
+def _is_dir(spark: SparkSession, location: str) -> bool:
+    """Whether ``location`` is a folder, asked of the Hadoop file system that holds it."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(location)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(path) and fs.getFileStatus(path).isDirectory()
+
+
 def distinct_records(df: DataFrame) -> DataFrame:
     """One row per record: rows repeating ``(topic, partition, offset)`` are copies.
 
