@@ -23,7 +23,7 @@ per row.  The variant parser keeps the last of repeated keys only with
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Variant type names (as printed by schema_of_variant) that are JSON numbers.
@@ -31,6 +31,15 @@ _NUMBER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 # A quantity written as text must hold a whole number, optionally signed.
 _INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
 
+# Payloads in the producers' usual compact form, which decode without a JSON
+# parser: a ticker of printable ASCII with no quote or backslash (so no escapes
+# and nothing to resolve), and an integer of at most 18 digits (so within 64
+# bits) without leading zeros.  Anything else takes the full path.
+_PLAIN_TICKER = r'([ !#-\[\]-~]*)'
+_PLAIN_INTEGER = r'(-?(?:0|[1-9][0-9]{0,17}))'
+_PLAIN_TRADE = r'^\{"ticker":"' + _PLAIN_TICKER + r'","qty":\{"value":' + _PLAIN_INTEGER + r'\}\}$'
+_PLAIN_COMMAND = r'^\{"ticker":"' + _PLAIN_TICKER + r'"\}$'
+
 
 def _is_number(kind: Column) -> Column:
     return kind.isin(*_NUMBER_TYPES) | kind.startswith("DECIMAL")
@@ -59,13 +68,47 @@ def _field(fields: Column, name: str) -> Column:
     return F.try_element_at(fields, F.lit(name))
 
 
-def _ticker_parts(ticker_v: Column) -> tuple[Column, Column]:
+class _Stages:
+    """Builds a decoding as a chain of projections over a frame.
+
+    Each intermediate value (the parsed payload, its fields, their types) is
+    a column of its own, computed once per row and referenced by name by the
+    next step.  Spark keeps such steps apart rather than copying an
+    expensive expression into every place that uses it, so each payload is
+    parsed once.
+
+    The result leaves through a one-row generator (``inline``).  Filters on
+    decoded fields therefore stay above the decoding: pushed further down,
+    a filter would have every intermediate step copied into its condition.
+    """
+
+    def __init__(self, df: DataFrame, prefix: str):
+        self.df = df
+        self.prefix = prefix
+        self.names: list[str] = []
+        self.guard: Column | None = None
+
+    def add(self, **cols: Column) -> list[Column]:
+        """Add steps; once a guard is set, steps run only on rows it selects."""
+        if self.guard is not None:
+            cols = {k: F.when(self.guard, v) for k, v in cols.items()}
+        named = {f"{self.prefix}{k}": v for k, v in cols.items()}
+        self.df = self.df.withColumns(named)
+        self.names.extend(named)
+        return [F.col(n) for n in named]
+
+    def finish(self, out: str, result: Column) -> DataFrame:
+        keep = [c for c in self.df.columns if c not in self.names and c != out]
+        return self.df.select(*keep, F.inline(F.array(F.struct(result.alias(out)))))
+
+
+def _ticker_steps(st: _Stages, ticker_v: Column) -> tuple[Column, Column]:
     """(ok, ticker) for the variant held by a ``ticker`` field.
 
     Missing or null gives a null ticker; a string is kept exactly; a number or
     boolean becomes its JSON text; an object or array is not readable.
     """
-    kind = F.schema_of_variant(ticker_v)
+    (kind,) = st.add(tkind=F.schema_of_variant(ticker_v))
     ok = ticker_v.isNull() | ~(kind.startswith("OBJECT") | kind.startswith("ARRAY"))
     ticker = (F.when(ticker_v.isNull() | (kind == "VOID"), F.lit(None).cast("string"))
               .when(kind == "STRING", F.variant_get(ticker_v, "$", "string"))
@@ -73,89 +116,105 @@ def _ticker_parts(ticker_v: Column) -> tuple[Column, Column]:
     return ok, ticker
 
 
-def _value_parts(value_v: Column) -> tuple[Column, Column]:
-    """(ok, value) for the variant standing for a quantity's ``value``.
-
-    Null stays null; integers are kept; a number with a fraction is truncated
-    toward zero; a string must hold an integer; results must fit in 64 bits.
-    """
-    kind = F.schema_of_variant(value_v)
-    absent = value_v.isNull() | (kind == "VOID")
-    as_long = F.try_variant_get(value_v, "$", "bigint")
-    text = F.variant_get(value_v, "$", "string")
-    number = F.when(_is_number(kind), as_long).when(
-        (kind == "STRING") & text.rlike(_INTEGER_TEXT), as_long)
-    ok = absent | number.isNotNull()
-    return ok, F.when(~absent, number)
-
-
-def _qty_parts(qty_v: Column) -> tuple[Column, Column, Column]:
+def _qty_steps(st: _Stages, qty_v: Column) -> tuple[Column, Column, Column]:
     """(ok, has_qty, qty) for the variant held by a ``qty`` field.
 
     Missing or null: no quantity.  An object may only hold ``value``.  A bare
-    number stands for the value.  Anything else is not readable.
+    number stands for the value.  Anything else is not readable.  The value:
+    null stays null; integers are kept; a number with a fraction is
+    truncated toward zero; a string must hold an integer; results must fit
+    in 64 bits.
     """
-    kind = F.schema_of_variant(qty_v)
-    has_qty = qty_v.isNotNull() & (kind != "VOID")
-    fields = _object_fields(qty_v)
-    value_v = F.when(fields.isNotNull(), _field(fields, "value")).when(_is_number(kind), qty_v)
-    value_ok, value = _value_parts(value_v)
-    shape_ok = (fields.isNotNull() & _only_keys(fields, "value")) | _is_number(kind)
+    qkind, qfields = st.add(qkind=F.schema_of_variant(qty_v), qfields=_object_fields(qty_v))
+    has_qty = qty_v.isNotNull() & (qkind != "VOID")
+    (value_v,) = st.add(value=F.when(qfields.isNotNull(), _field(qfields, "value"))
+                        .when(_is_number(qkind), qty_v))
+    vkind, as_long = st.add(vkind=F.schema_of_variant(value_v),
+                            vlong=F.try_variant_get(value_v, "$", "bigint"))
+    absent = value_v.isNull() | (vkind == "VOID")
+    text = F.variant_get(value_v, "$", "string")
+    number = F.when(_is_number(vkind), as_long).when(
+        (vkind == "STRING") & text.rlike(_INTEGER_TEXT), as_long)
+    (number,) = st.add(number=number)
+    value_ok = absent | number.isNotNull()
+    shape_ok = (qfields.isNotNull() & _only_keys(qfields, "value")) | _is_number(qkind)
     ok = ~has_qty | (shape_ok & value_ok)
-    return ok, has_qty, F.when(has_qty, value)
+    return ok, has_qty, F.when(has_qty & ~absent, number)
 
 
-def decode_trade(value: Column) -> Column:
-    """Decode purchase or sale payload bytes.
+def with_decoded_trade(df: DataFrame, value: str = "value", out: str = "decoded") -> DataFrame:
+    """Add ``out``: purchase or sale payload bytes in column ``value`` decoded.
 
-    Returns ``struct<readable boolean, ticker string, has_qty boolean, qty bigint>``.
+    ``out`` is ``struct<readable boolean, ticker string, has_qty boolean, qty bigint>``.
     ``has_qty`` tells whether ``qty`` was present and not null; ``qty`` is the
     quantity's value, null when absent or holding null.  Unreadable payloads
     give ``readable`` false with null ticker and qty and ``has_qty`` false.
     """
-    fields = _object_fields(parse_payload(value))
-    ticker_ok, ticker = _ticker_parts(_field(fields, "ticker"))
-    qty_ok, has_qty, qty = _qty_parts(_field(fields, "qty"))
+    st = _Stages(df, "_dt_")
+    text = F.col(value).cast("string")
+    plain_ticker, plain_qty = st.add(pt=F.regexp_extract(text, _PLAIN_TRADE, 1),
+                                     pq=F.regexp_extract(text, _PLAIN_TRADE, 2))
+    (plain,) = st.add(plain=F.coalesce(plain_qty != "", F.lit(False)))
+    st.guard = ~plain
+    (v,) = st.add(v=parse_payload(F.col(value)))
+    (fields,) = st.add(fields=_object_fields(v))
+    ticker_v, qty_v = st.add(tv=_field(fields, "ticker"), qv=_field(fields, "qty"))
+    ticker_ok, ticker = _ticker_steps(st, ticker_v)
+    qty_ok, has_qty, qty = _qty_steps(st, qty_v)
     readable = F.coalesce(fields.isNotNull() & _only_keys(fields, "ticker", "qty")
                           & ticker_ok & qty_ok, F.lit(False))
-    return F.struct(
+    (readable,) = st.add(readable=readable)
+    readable = F.coalesce(readable, F.lit(False))
+    return st.finish(out, F.when(plain, F.struct(
+        F.lit(True).alias("readable"), plain_ticker.alias("ticker"), F.lit(True).alias("has_qty"),
+        plain_qty.cast("bigint").alias("qty"),
+    )).otherwise(F.struct(
         readable.alias("readable"),
         F.when(readable, ticker).alias("ticker"),
         (readable & F.coalesce(has_qty, F.lit(False))).alias("has_qty"),
         F.when(readable, qty).alias("qty"),
-    )
+    )))
 
 
-def decode_command(value: Column) -> Column:
-    """Decode position-request payload bytes.
+def with_decoded_command(df: DataFrame, value: str = "value", out: str = "decoded") -> DataFrame:
+    """Add ``out``: position-request payload bytes in column ``value`` decoded.
 
-    Returns ``struct<readable boolean, ticker string>``.  A bare JSON string
-    is a request for that string; an object may only hold ``ticker``, whose
-    absence or null value asks for the null instrument.
+    ``out`` is ``struct<readable boolean, ticker string>``.  A bare JSON
+    string is a request for that string; an object may only hold ``ticker``,
+    whose absence or null value asks for the null instrument.
     """
-    v = parse_payload(value)
-    kind = F.schema_of_variant(v)
-    fields = _object_fields(v)
-    ticker_ok, ticker = _ticker_parts(_field(fields, "ticker"))
+    st = _Stages(df, "_dc_")
+    text = F.col(value).cast("string")
+    (plain_ticker,) = st.add(pt=F.regexp_extract(text, _PLAIN_COMMAND, 1))
+    (plain,) = st.add(plain=F.coalesce(text.rlike(_PLAIN_COMMAND), F.lit(False)))
+    st.guard = ~plain
+    (v,) = st.add(v=parse_payload(F.col(value)))
+    kind, fields = st.add(kind=F.schema_of_variant(v), fields=_object_fields(v))
+    (ticker_v,) = st.add(tv=_field(fields, "ticker"))
+    ticker_ok, ticker = _ticker_steps(st, ticker_v)
     as_object = fields.isNotNull() & _only_keys(fields, "ticker") & ticker_ok
     as_string = v.isNotNull() & (kind == "STRING")
     readable = F.coalesce(as_object | as_string, F.lit(False))
-    return F.struct(
+    return st.finish(out, F.when(plain, F.struct(
+        F.lit(True).alias("readable"), plain_ticker.alias("ticker"),
+    )).otherwise(F.struct(
         readable.alias("readable"),
         F.when(as_string, F.variant_get(v, "$", "string")).when(readable, ticker).alias("ticker"),
-    )
+    )))
 
 
-def decode_quantity(value: Column) -> Column:
-    """Decode a stored balance payload ``{"value": N}`` (or a bare number).
+def with_decoded_quantity(df: DataFrame, value: str = "value", out: str = "decoded") -> DataFrame:
+    """Add ``out``: a stored balance payload ``{"value": N}`` (or a bare number) decoded.
 
-    Returns ``struct<readable boolean, value bigint>``; a null payload is not
-    readable here (callers treat it as a deletion before decoding).
+    ``out`` is ``struct<readable boolean, value bigint>``; a null payload is
+    not readable here (callers treat it as a deletion before decoding).
     """
-    v = parse_payload(value)
-    ok, has_qty, qty = _qty_parts(v)
+    st = _Stages(df, "_dq_")
+    (v,) = st.add(v=parse_payload(F.col(value)))
+    ok, has_qty, qty = _qty_steps(st, v)
     readable = F.coalesce(v.isNotNull() & has_qty & ok, F.lit(False))
-    return F.struct(readable.alias("readable"), F.when(readable, qty).alias("value"))
+    (readable,) = st.add(readable=readable)
+    return st.finish(out, F.struct(readable.alias("readable"), F.when(readable, qty).alias("value")))
 
 
 _WRITE_NULLS = {"ignoreNullFields": "false"}

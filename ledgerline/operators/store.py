@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions.payloads import decode_command, decode_quantity, encode_key, encode_quantity
+from ledgerline.functions.payloads import encode_key, encode_quantity, with_decoded_command, with_decoded_quantity
 from ledgerline.sources.topics import TOPIC_WALLET_STORE, distinct_records, envelope
 
 
@@ -24,15 +24,16 @@ def restore_wallet_state(store: DataFrame) -> DataFrame:
     instrument gives no row.  One aggregation with partial aggregation,
     keyed by instrument.
     """
-    records = distinct_records(store.select(
-        "topic", "partition", "offset", F.col("timestamp").alias("ts"),
-        decode_command(F.col("key")).alias("k"),
-        F.col("value").isNull().alias("deleted"),
-        decode_quantity(F.col("value")).alias("v")))
-    usable = records.where(F.col("k.readable") & (F.col("deleted") | F.col("v.readable")))
-    latest = usable.groupBy(F.col("k.ticker").alias("ticker")).agg(
-        F.max_by(F.struct("deleted", F.col("v.value").alias("balance"), "ts"),
-                 F.struct("offset", "ts", "partition")).alias("w"))
+    base = store.select("topic", "partition", "offset", F.col("timestamp").alias("ts"), "key", "value",
+                        F.col("value").isNull().alias("deleted"))
+    decoded = with_decoded_quantity(with_decoded_command(base, "key", "k"), "value", "v")
+    records = distinct_records(decoded.select(
+        "topic", "partition", "offset", "ts", "deleted", F.col("k.readable").alias("key_ok"),
+        F.col("k.ticker").alias("ticker"), F.col("v.readable").alias("value_ok"),
+        F.col("v.value").alias("balance")))
+    usable = records.where(F.col("key_ok") & (F.col("deleted") | F.col("value_ok")))
+    latest = usable.groupBy("ticker").agg(
+        F.max_by(F.struct("deleted", "balance", "ts"), F.struct("offset", "ts", "partition")).alias("w"))
     return latest.where(~F.col("w.deleted")).select(
         "ticker", F.col("w.balance").cast("bigint").alias("balance"), F.col("w.ts").alias("ts"))
 

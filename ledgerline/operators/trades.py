@@ -28,7 +28,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.payloads import decode_command, decode_trade
+from ledgerline.functions.payloads import with_decoded_command, with_decoded_trade
 from ledgerline.sources.topics import distinct_records
 
 KIND_PURCHASE = 0
@@ -38,14 +38,15 @@ KIND_REQUEST = 2
 POSITION = ["topic", "partition", "offset", "ts", "kind"]
 
 
-def _typed(envelope: DataFrame, kind: int, decoded: Column, keep_value: bool,
-           distinct: bool) -> DataFrame:
-    cols = [F.col("topic"), F.col("partition"), F.col("offset"), F.col("timestamp").alias("ts"),
-            F.lit(kind).alias("kind"), decoded.alias("_d")]
-    if keep_value:
-        cols.append(F.col("value"))
-    typed = envelope.select(*cols)
-    return distinct_records(typed) if distinct else typed
+def _typed(envelope: DataFrame, kind: int, decoder, keep_value: bool, distinct: bool) -> DataFrame:
+    base = envelope.select("topic", "partition", "offset", F.col("timestamp").alias("ts"),
+                           F.lit(kind).alias("kind"), "value")
+    typed = decoder(base, "value", "_d")
+    if not keep_value:
+        typed = typed.drop("value")
+    once = distinct_records(typed) if distinct else typed
+    fields = [F.col(f"_d.{f}").alias(f) for f in typed.schema["_d"].dataType.fieldNames()]
+    return once.select(*POSITION, *fields, *(["value"] if keep_value else []))
 
 
 def trade_records(envelope: DataFrame, kind: int, *, keep_value: bool = False,
@@ -56,9 +57,7 @@ def trade_records(envelope: DataFrame, kind: int, *, keep_value: bool = False,
     (plus the raw ``value`` when ``keep_value``).  With ``distinct`` false,
     repeated rows of a record are kept (for sources known not to repeat).
     """
-    df = _typed(envelope, kind, decode_trade(F.col("value")), keep_value, distinct)
-    extra = ["value"] if keep_value else []
-    return df.select(*POSITION, "_d.readable", "_d.ticker", "_d.has_qty", "_d.qty", *extra)
+    return _typed(envelope, kind, with_decoded_trade, keep_value, distinct)
 
 
 def request_records(envelope: DataFrame, *, keep_value: bool = False,
@@ -67,9 +66,7 @@ def request_records(envelope: DataFrame, *, keep_value: bool = False,
 
     Columns: topic, partition, offset, ts, kind, readable, ticker.
     """
-    df = _typed(envelope, KIND_REQUEST, decode_command(F.col("value")), keep_value, distinct)
-    extra = ["value"] if keep_value else []
-    return df.select(*POSITION, "_d.readable", "_d.ticker", *extra)
+    return _typed(envelope, KIND_REQUEST, with_decoded_command, keep_value, distinct)
 
 
 def _enforce(df: DataFrame, bad: Column, what: str, on_invalid: str) -> DataFrame:

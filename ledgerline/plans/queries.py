@@ -16,8 +16,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.functions.payloads import decode_command, decode_trade, encode_key, encode_quantity, \
-    encode_trade, utf8_text
+from ledgerline.functions.payloads import encode_key, encode_quantity, encode_trade, utf8_text, \
+    with_decoded_command, with_decoded_trade
 from ledgerline.operators import positions as POS
 from ledgerline.operators import publish as PUB
 from ledgerline.operators import quality as Q
@@ -53,15 +53,15 @@ def decode_trade_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct purchase or sale payload and what it decodes to."""
     ins = Inputs(spark, folder)
     payloads = ins.export("bought").select("value").unionByName(ins.export("sold").select("value"))
-    return payloads.distinct().select(F.col("value").alias("payload"),
-                                      decode_trade(F.col("value")).alias("d")).select("payload", "d.*")
+    decoded = with_decoded_trade(payloads.distinct(), "value", "d")
+    return decoded.select(F.col("value").alias("payload"), "d.*")
 
 
 def decode_command_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct request payload and what it decodes to."""
     payloads = Inputs(spark, folder).export("command").select("value").distinct()
-    return payloads.select(F.col("value").alias("payload"),
-                           decode_command(F.col("value")).alias("d")).select("payload", "d.*")
+    decoded = with_decoded_command(payloads, "value", "d")
+    return decoded.select(F.col("value").alias("payload"), "d.*")
 
 
 def replay_topic_text(spark: SparkSession, folder: str, export: str = "bought") -> DataFrame:

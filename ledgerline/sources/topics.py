@@ -66,7 +66,23 @@ def read_topic(spark: SparkSession, location: str, *, stream: bool = False, fmt:
         parent, name = location.rstrip("/").rsplit("/", 1)
         opts.setdefault("pathGlobFilter", name)
         location = parent
-    return reader.format(fmt).options(**opts).load(location).select(*ENVELOPE_COLUMNS)
+    df = reader.format(fmt).options(**opts).load(location).select(*ENVELOPE_COLUMNS)
+    return df if stream else spread_small_input(df)
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a batch read that yields fewer splits than the cluster has cores.
+
+    Payload decoding is the costly per-row step and runs where the rows are
+    read.  An export of a few large row groups would decode in a few tasks,
+    so it is dealt round-robin over all cores first.  Reads of many files
+    (the normal case at scale) already have enough splits and are left alone,
+    so no shuffle is added there.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def _is_dir(spark: SparkSession, location: str) -> bool:
@@ -80,10 +96,14 @@ def _is_dir(spark: SparkSession, location: str) -> bool:
 def distinct_records(df: DataFrame) -> DataFrame:
     """One row per record: rows repeating ``(topic, partition, offset)`` are copies.
 
-    Select the columns you need before calling this, so that only they are
-    shuffled.  Producer retries sit at other offsets and all stay.
+    A record delivered twice is the same row twice, equal in every column, so
+    dropping whole-row duplicates keeps exactly one row per record; unlike
+    keeping the first row per id, this plans as a hash aggregation with
+    map-side pre-aggregation.  Select the columns you need (derived from the
+    record only) before calling this, so that only they are shuffled.
+    Producer retries sit at other offsets and all stay.
     """
-    return df.dropDuplicates(RECORD_ID)
+    return df.distinct()
 
 
 def compact_topic(envelope: DataFrame) -> DataFrame:

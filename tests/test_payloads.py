@@ -74,14 +74,14 @@ COMMAND_CASES = [
 
 def _decode_trades(spark, payloads):
     df = spark.createDataFrame([(p,) for p in payloads], "value binary")
-    rows = df.select("value", P.decode_trade(F.col("value")).alias("d")).collect()
+    rows = P.with_decoded_trade(df, "value", "d").collect()
     return {r.value if r.value is None else bytes(r.value):
             (r.d.readable, r.d.ticker, r.d.has_qty, r.d.qty) for r in rows}
 
 
 def _decode_commands(spark, payloads):
     df = spark.createDataFrame([(p,) for p in payloads], "value binary")
-    rows = df.select("value", P.decode_command(F.col("value")).alias("d")).collect()
+    rows = P.with_decoded_command(df, "value", "d").collect()
     return {r.value if r.value is None else bytes(r.value): (r.d.readable, r.d.ticker) for r in rows}
 
 
@@ -130,8 +130,8 @@ def test_command_payloads_in_data(spark, odd_dir, sf_mid):
 def test_encoders_round_trip(spark):
     tickers = ["a", None, 'q"uote\\back', "tab\there", "é中", " XQZV", ""]
     df = spark.createDataFrame([(t,) for t in tickers], "ticker string")
-    rows = df.select("ticker", P.encode_key(F.col("ticker")).alias("k"),
-                     P.decode_command(P.encode_key(F.col("ticker")).cast("binary")).alias("back")).collect()
+    keyed = df.select("ticker", P.encode_key(F.col("ticker")).alias("k"))
+    rows = P.with_decoded_command(keyed.withColumn("kb", F.col("k").cast("binary")), "kb", "back").collect()
     for r in rows:
         assert r.back.readable and r.back.ticker == r.ticker
         if r.ticker is None:
