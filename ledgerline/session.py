@@ -14,6 +14,8 @@ REQUIRED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     # A repeated JSON key keeps its last occurrence, as the producers' parser does.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # Sums beyond 64 bits stop the job instead of wrapping (Spark's default).
+    "spark.sql.ansi.enabled": "true",
 }
 
 # Settings that matter for speed at scale; applied only where the user has not chosen.
