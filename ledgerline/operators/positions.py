@@ -41,22 +41,24 @@ def wallet_balances(deltas: DataFrame) -> DataFrame:
 
 def wallet_changelog(deltas: DataFrame, *, opening: DataFrame | None = None,
                      bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-                     order: list[Column] | None = None) -> DataFrame:
+                     order: list[Column] | None = None, dedupe: bool = False) -> DataFrame:
     """The new balance after every countable delta, zero changes included.
 
     ``opening`` (optional, columns ``ticker, balance``) seeds each instrument
-    with a saved balance.  Adds column ``balance`` to ``deltas``.
+    with a saved balance.  Adds column ``balance`` to ``deltas``.  With
+    ``dedupe``, repeated copies of a delta row count once.
     """
     measures = [Measure("balance", F.col("qty"), initial="opening" if opening is not None else None)]
     seeds = opening.select("ticker", F.coalesce("balance", F.lit(0)).alias("opening")) \
         if opening is not None else None
     out = running(deltas, ["ticker"], order or event_order(), time_bucket(F.col("ts"), bucket_seconds),
-                  measures, initial=seeds)
+                  measures, initial=seeds, dedupe=dedupe)
     return out.withColumn("balance", F.col("balance").cast("bigint"))
 
 
 def _positions_at_requests(deltas: DataFrame, requests: DataFrame, opening: DataFrame | None,
-                           bucket_seconds: int, order: list[Column] | None) -> DataFrame:
+                           bucket_seconds: int, order: list[Column] | None,
+                           dedupe: bool = False) -> DataFrame:
     """Requests with ``balance`` (sum of earlier deltas plus opening), ``seen``
     (number of earlier deltas), ``opened`` and ``traded`` (deltas anywhere)."""
     trades = deltas.select("topic", "partition", "offset", "ts", "kind", "ticker",
@@ -74,7 +76,8 @@ def _positions_at_requests(deltas: DataFrame, requests: DataFrame, opening: Data
         seeds = opening.select("ticker", F.coalesce("balance", F.lit(0)).alias("opening"),
                                F.lit(1).alias("opened"))
     out = running(both, ["ticker"], order or event_order(), time_bucket(F.col("ts"), bucket_seconds),
-                  measures, initial=seeds, totals=[Measure("traded", F.col("_is_delta"))])
+                  measures, initial=seeds, totals=[Measure("traded", F.col("_is_delta"))],
+                  dedupe=dedupe)
     return out.where(F.col("kind") == KIND_REQUEST).select(
         "topic", "partition", "offset", "ts", "ticker",
         F.col("balance").cast("bigint").alias("balance"),
@@ -85,7 +88,7 @@ def _positions_at_requests(deltas: DataFrame, requests: DataFrame, opening: Data
 
 def portfolio_lookup(deltas: DataFrame, requests: DataFrame, *, opening: DataFrame | None = None,
                      bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-                     order: list[Column] | None = None) -> DataFrame:
+                     order: list[Column] | None = None, dedupe: bool = False) -> DataFrame:
     """Answer each request with its instrument's balance at that moment.
 
     A request sees every countable delta before it in event order, so trades
@@ -94,18 +97,18 @@ def portfolio_lookup(deltas: DataFrame, requests: DataFrame, *, opening: DataFra
     never revise an answer.  Columns: topic, partition, offset, ts, ticker,
     balance.
     """
-    at = _positions_at_requests(deltas, requests, opening, bucket_seconds, order)
+    at = _positions_at_requests(deltas, requests, opening, bucket_seconds, order, dedupe)
     answered = (F.col("seen") > 0) | F.col("opened")
     return at.where(answered).select("topic", "partition", "offset", "ts", "ticker", "balance")
 
 
 def unanswered_requests(deltas: DataFrame, requests: DataFrame, *,
-                        bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+                        bucket_seconds: int = DEFAULT_BUCKET_SECONDS, dedupe: bool = False) -> DataFrame:
     """Requests that get no answer because their instrument has no delta yet.
 
     ``never_traded`` tells that the instrument has no delta anywhere.
     """
-    at = _positions_at_requests(deltas, requests, None, bucket_seconds, None)
+    at = _positions_at_requests(deltas, requests, None, bucket_seconds, None, dedupe)
     return at.where(F.col("seen") == 0).select(
         "topic", "partition", "offset", "ts", "ticker", (~F.col("traded")).alias("never_traded"))
 

@@ -13,11 +13,13 @@ computes the same values in two levels:
 3. The bases are joined back on ``(key, bucket)`` and a window partitioned by
    ``(key, bucket)`` adds the running value inside the bucket.
 
-A hot key is thus spread over as many tasks as it has buckets.  The join and
-the inner window share one hash partitioning on ``(key, bucket)``, so the big
-side is shuffled once; the bucket table is shuffled twice but holds one row
-per key and bucket.  Keys are wrapped in a struct so that a null key is one
-ordinary group, in the join as in the windows.
+A hot key is thus spread over as many tasks as it has buckets.  The rows are
+hash-partitioned on ``(key, bucket)`` once; the bucket sums, the join and the
+inner window all reuse that partitioning, so the big side is shuffled once.
+Repeated copies of a row land in the same partition, so ``dedupe`` drops
+them there without a shuffle of its own.  The bucket table is shuffled twice
+but holds one row per key and bucket.  Keys are wrapped in a struct so that a
+null key is one ordinary group, in the join as in the windows.
 
 Supported measures are associative: ``sum`` and ``max``.
 """
@@ -71,7 +73,7 @@ def time_bucket(ts: Column, seconds: int) -> Column:
 
 def running(df: DataFrame, keys: list[str], order: list[Column], bucket: Column,
             measures: list[Measure], initial: DataFrame | None = None,
-            totals: list[Measure] | None = None) -> DataFrame:
+            totals: list[Measure] | None = None, dedupe: bool = False) -> DataFrame:
     """Add running ``measures`` per ``keys`` along ``order`` to ``df``.
 
     ``bucket`` must not decrease along ``order`` within a key (for instance a
@@ -81,11 +83,15 @@ def running(df: DataFrame, keys: list[str], order: list[Column], bucket: Column,
     ``initial`` (optional) holds one row per key with seed values named by
     ``Measure.initial``; keys absent from it start from nothing.  ``totals``
     (optional) adds per-key totals over all rows, as columns named after them.
+    ``dedupe`` drops rows equal in every column first (repeated deliveries).
     """
     totals = totals or []
     key = F.struct(*[F.col(k) for k in keys])
     rows = df.withColumn(_KEY, key).withColumn(
         _BUCKET, F.coalesce(bucket.cast("bigint"), F.lit(_LAST_BUCKET)))
+    rows = rows.repartition(_KEY, _BUCKET)
+    if dedupe:
+        rows = rows.distinct()
     for m in measures + totals:
         rows = rows.withColumn(f"_x_{m.name}", m.expr)
 

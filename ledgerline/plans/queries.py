@@ -125,21 +125,22 @@ def wallet_balances_negated_sales(spark: SparkSession, folder: str) -> DataFrame
 
 def wallet_changelog(spark: SparkSession, folder: str) -> DataFrame:
     """The balance after every countable delta, in event order."""
-    return POS.wallet_changelog(Inputs(spark, folder).deltas()).select(
+    deltas = Inputs(spark, folder, distinct=False).deltas()
+    return POS.wallet_changelog(deltas, dedupe=True).select(
         "topic", "partition", "offset", "ts", "ticker", "qty", "balance")
 
 
 def portfolio_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """Each valid request answered with its instrument's balance at that moment."""
-    ins = Inputs(spark, folder)
-    return POS.portfolio_lookup(ins.deltas(), ins.valid_requests()).select(
+    ins = Inputs(spark, folder, distinct=False)
+    return POS.portfolio_lookup(ins.deltas(), ins.valid_requests(), dedupe=True).select(
         "partition", "offset", "ts", "ticker", "balance")
 
 
 def unanswered_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Valid requests that get no answer, and whether their instrument ever trades."""
-    ins = Inputs(spark, folder)
-    return POS.unanswered_requests(ins.deltas(), ins.valid_requests()).select(
+    ins = Inputs(spark, folder, distinct=False)
+    return POS.unanswered_requests(ins.deltas(), ins.valid_requests(), dedupe=True).select(
         "partition", "offset", "ts", "ticker", "never_traded")
 
 
@@ -183,17 +184,17 @@ def merge_wallet_into_store(spark: SparkSession, folder: str, out_dir: str | Non
 
 def resume_wallet_changelog(spark: SparkSession, folder: str) -> DataFrame:
     """Balance after every countable delta when starting from saved balances."""
-    ins = Inputs(spark, folder)
+    ins = Inputs(spark, folder, distinct=False)
     opening = S.restore_wallet_state(ins.export("store"))
-    return POS.wallet_changelog(ins.deltas(), opening=opening).select(
+    return POS.wallet_changelog(ins.deltas(), opening=opening, dedupe=True).select(
         "topic", "partition", "offset", "ts", "ticker", "qty", "balance")
 
 
 def resume_portfolio_answers(spark: SparkSession, folder: str) -> DataFrame:
     """Requests answered from saved balances and new trades."""
-    ins = Inputs(spark, folder)
+    ins = Inputs(spark, folder, distinct=False)
     opening = S.restore_wallet_state(ins.export("store"))
-    return POS.portfolio_lookup(ins.deltas(), ins.valid_requests(), opening=opening).select(
+    return POS.portfolio_lookup(ins.deltas(), ins.valid_requests(), opening=opening, dedupe=True).select(
         "partition", "offset", "ts", "ticker", "balance")
 
 

@@ -38,6 +38,9 @@ class Inputs:
     fmt: str = "parquet"
     on_invalid: str = "drop"
     negate_sales: bool = False
+    # False leaves repeated copies of a record in place, for steps that drop
+    # them inside a shuffle of their own (see ledgerline.operators.scan).
+    distinct: bool = True
 
     def __post_init__(self):
         apply_required_conf(self.spark)
@@ -48,15 +51,15 @@ class Inputs:
 
     @cached_property
     def purchases(self) -> DataFrame:
-        return T.trade_records(self.export("bought"), T.KIND_PURCHASE)
+        return T.trade_records(self.export("bought"), T.KIND_PURCHASE, distinct=self.distinct)
 
     @cached_property
     def sales(self) -> DataFrame:
-        return T.trade_records(self.export("sold"), T.KIND_SALE)
+        return T.trade_records(self.export("sold"), T.KIND_SALE, distinct=self.distinct)
 
     @cached_property
     def requests(self) -> DataFrame:
-        return T.request_records(self.export("command"))
+        return T.request_records(self.export("command"), distinct=self.distinct)
 
     def merged_deltas(self) -> DataFrame:
         return T.merge_deltas(T.bought_deltas(self.purchases),
