@@ -42,6 +42,21 @@ def fail_on_bad_records(report: DataFrame) -> None:
             f"bad records in topic {first['topic']}: {first['records']} {first['reason']}")
 
 
+# Reference SQL (DuckDB) for late records over the three raw exports.
+LATE_RECORDS_SQL = """
+WITH records AS (
+  SELECT DISTINCT topic, "partition", "offset", "timestamp" AS ts FROM (
+    SELECT * FROM bought_log UNION ALL SELECT * FROM sold_log UNION ALL SELECT * FROM command_log)),
+scanned AS (
+  SELECT *, max(ts) OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max
+  FROM records)
+SELECT topic, "partition", "offset", ts, prior_max,
+       CAST((epoch_us(prior_max) - epoch_us(ts)) // 1000 AS BIGINT) AS lag_ms
+FROM scanned WHERE ts < prior_max
+"""
+
+
 def late_records(records: DataFrame, *, offsets_per_bucket: int = 1 << 16) -> DataFrame:
     """Records stamped earlier than a record already appended to their partition.
 

@@ -134,12 +134,14 @@ def ingest_status(records: DataFrame) -> DataFrame:
 
     ``ok``: feeds the service (a readable purchase, a readable sale with
     ``qty``, a readable request); ``unreadable``: the payload decodes to
-    nothing; ``no_qty``: a readable sale without ``qty``.
+    nothing; ``no_qty``: a readable sale without ``qty``.  Decoded fields of
+    unreadable records are null.
     """
     status = (F.when(~F.col("readable"), F.lit("unreadable"))
               .when((F.col("kind") == KIND_SALE) & ~F.col("has_qty"), F.lit("no_qty"))
               .otherwise(F.lit("ok")))
-    return records.withColumn("status", status)
+    return records.withColumn("status", status).withColumn(
+        "has_qty", F.when(F.col("readable"), F.col("has_qty")))
 
 
 def bad_record_reason(records: DataFrame) -> DataFrame:

@@ -106,6 +106,10 @@ def distinct_records(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
+# Reference SQL (DuckDB) for compacting the purchases export.
+COMPACT_BOUGHT_LOG_SQL = "SELECT DISTINCT * FROM bought_log"
+
+
 def compact_topic(envelope: DataFrame) -> DataFrame:
     """The topic export with each record once, all envelope columns unchanged."""
     return distinct_records(envelope.select(*ENVELOPE_COLUMNS))
