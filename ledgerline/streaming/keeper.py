@@ -47,55 +47,87 @@ def _running(base: int, amounts: np.ndarray) -> np.ndarray:
     return out
 
 
+def advance(ticker, balance: int, opened: bool, batch: pd.DataFrame):
+    """Apply one micro-batch of an instrument's rows to its position.
+
+    Rows are sorted in event order; counted deltas move the balance; each
+    request is answered once the instrument has a balance.  Returns the rows
+    to emit (``delta`` for every merged delta, ``wallet`` for every counted
+    delta, ``portfolio`` for every answered request) and the new position.
+    Quantities arrive as ``amount`` (what moves the balance) and ``sent``
+    (the quantity as the producer sent it), both 0 where nothing counts, with
+    ``counts`` telling which rows carry one, so no nullable integer passes
+    through a float.
+    """
+    ts = batch["ts"].to_numpy()
+    kind = batch["kind"].to_numpy()
+    order = np.lexsort((batch["offset"].to_numpy(), batch["partition"].to_numpy(), kind, ts))
+    counts = batch["counts"].to_numpy(dtype=bool)[order]
+    amount = batch["amount"].to_numpy(dtype=np.int64)[order]
+    sent = batch["sent"].to_numpy(dtype=np.int64)[order]
+    after = _running(balance, np.where(counts, amount, 0))
+    seen = opened | (np.cumsum(counts) > 0)
+    is_request = kind[order] == KIND_REQUEST
+    answered = is_request & seen
+    deltas, wallets, answers = (np.flatnonzero(~is_request), np.flatnonzero(counts),
+                                np.flatnonzero(answered))
+    pick = order[np.concatenate([deltas, wallets, answers])]
+    rows = np.concatenate([deltas, wallets, answers])
+    n_delta, n_wallet, n_answer = len(deltas), len(wallets), len(answers)
+    qty_mask = ~counts[rows]
+    qty_mask[n_delta + n_wallet:] = True
+    balance_mask = np.ones(len(rows), dtype=bool)
+    balance_mask[n_delta:] = False
+    out = pd.DataFrame({
+        "output": np.array(["delta"] * n_delta + ["wallet"] * n_wallet + ["portfolio"] * n_answer,
+                           dtype=object),
+        "topic": batch["topic"].to_numpy()[pick],
+        "partition": batch["partition"].to_numpy()[pick],
+        "offset": batch["offset"].to_numpy()[pick],
+        "ts": ts[pick],
+        "kind": kind[pick],
+        "ticker": np.array([ticker] * len(rows), dtype=object),
+        "has_qty": batch["has_qty"].to_numpy()[pick],
+        "qty": pd.arrays.IntegerArray(sent[rows], qty_mask),
+        "balance": pd.arrays.IntegerArray(after[rows], balance_mask),
+    })
+    if len(batch):
+        return out, int(after[-1]), bool(seen[-1])
+    return out, balance, opened
+
+
 class BalanceKeeper(StatefulProcessor):
-    """Keeps one instrument's balance and answers its requests.
+    """Keeps one instrument's balance, seeded from saved balances when given.
 
-    Input rows: merged deltas (kind 0 or 1; ``counts`` tells a quantity that
-    moves the balance) and valid requests (kind 2).  Emits ``delta`` for every
-    merged delta, ``wallet`` for every counted delta with the new balance, and
-    ``portfolio`` for each request once the instrument has a balance.
+    Used when the stream starts from saved balances (initial state).
     """
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.state = handle.getValueState("position", _STATE)
 
-    def _load(self):
-        if self.state.exists():
-            balance, opened = self.state.get()
-            return int(balance), bool(opened)
-        return 0, False
-
     def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
         value = initialState["balance"].iloc[-1]
         self.state.update((0 if pd.isna(value) else int(value), True))
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        batch = pd.concat(list(rows), ignore_index=True)
-        batch = batch.sort_values(["ts", "kind", "partition", "offset"], kind="stable",
-                                  ignore_index=True)
-        balance, opened = self._load()
-        counts = batch["counts"].to_numpy(dtype=bool)
-        amounts = np.where(counts, batch["amount"].to_numpy(dtype=np.int64), 0)
-        after = _running(balance, amounts)
-        seen = opened | (np.cumsum(counts) > 0)
-        is_request = batch["kind"].to_numpy() == KIND_REQUEST
-        ticker = key[0]
-
-        def emit(mask, output, balances):
-            part = batch.loc[mask]
-            return pd.DataFrame({
-                "output": output, "topic": part["topic"], "partition": part["partition"],
-                "offset": part["offset"], "ts": part["ts"], "kind": part["kind"],
-                "ticker": pd.Series([ticker] * len(part), index=part.index, dtype="object"),
-                "has_qty": part["has_qty"], "qty": part["qty"],
-                "balance": pd.Series(balances, index=part.index, dtype="Int64")})
-
-        out = [emit(~is_request, "delta", np.full((~is_request).sum(), None)),
-               emit(counts, "wallet", after[counts]),
-               emit(is_request & seen, "portfolio", after[is_request & seen])]
-        if len(batch):
-            self.state.update((int(after[-1]), bool(seen[-1])))
-        yield pd.concat(out, ignore_index=True)
+        balance, opened = (0, False)
+        if self.state.exists():
+            stored_balance, stored_opened = self.state.get()
+            balance, opened = int(stored_balance), bool(stored_opened)
+        out, balance, opened = advance(key[0], balance, opened, pd.concat(list(rows), ignore_index=True))
+        self.state.update((balance, opened))
+        yield out
 
     def close(self) -> None:
         pass
+
+
+def keep_position(key, rows: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """``applyInPandasWithState`` function: the same keeper, state as one (balance, opened) row."""
+    balance, opened = (0, False)
+    if state.exists:
+        stored_balance, stored_opened = state.get
+        balance, opened = int(stored_balance), bool(stored_opened)
+    out, balance, opened = advance(key[0], balance, opened, pd.concat(list(rows), ignore_index=True))
+    state.update((balance, opened))
+    yield out

@@ -34,7 +34,7 @@ from ledgerline.plans.tables import EXPORTS
 from ledgerline.session import apply_required_conf
 from ledgerline.sources import topics as TP
 from ledgerline.streaming import keeper
-from ledgerline.streaming.keeper import EMITTED, BalanceKeeper
+from ledgerline.streaming.keeper import EMITTED, BalanceKeeper, keep_position
 
 # The processor is sent to Python workers by value, so they need not import this package.
 cloudpickle.register_pickle_by_value(keeper)
@@ -61,13 +61,14 @@ def service_input(purchases: DataFrame, sales: DataFrame, requests: DataFrame,
     amount = F.col("qty")
     if negate_sales:
         amount = F.when(F.col("kind") == T.KIND_SALE, -amount).otherwise(amount)
-    trades = merged.select(*T.POSITION, "ticker", "has_qty", "qty",
+    trades = merged.select(*T.POSITION, "ticker", "has_qty",
                            F.col("qty").isNotNull().alias("counts"),
-                           F.coalesce(amount, F.lit(0)).cast("bigint").alias("amount"))
+                           F.coalesce(amount, F.lit(0)).cast("bigint").alias("amount"),
+                           F.coalesce("qty", F.lit(0)).cast("bigint").alias("sent"))
     asks = T.key_commands(requests).select(
         *T.POSITION, "ticker", F.lit(None).cast("boolean").alias("has_qty"),
-        F.lit(None).cast("bigint").alias("qty"), F.lit(False).alias("counts"),
-        F.lit(0).cast("bigint").alias("amount"))
+        F.lit(False).alias("counts"), F.lit(0).cast("bigint").alias("amount"),
+        F.lit(0).cast("bigint").alias("sent"))
     return trades.unionByName(asks)
 
 
@@ -80,7 +81,12 @@ def keep_balances(events: DataFrame, opening: DataFrame | None = None) -> DataFr
     spark = events.sparkSession
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     grouped = events.groupBy("ticker")
-    initial = opening.select("ticker", "balance").groupBy("ticker") if opening is not None else None
+    if opening is None:
+        # State travels with the data in Arrow batches: no round trip per instrument.
+        return grouped.applyInPandasWithState(
+            keep_position, outputStructType=EMITTED, stateStructType="balance long, opened boolean",
+            outputMode="append", timeoutConf="NoTimeout")
+    initial = opening.select("ticker", "balance").groupBy("ticker")
     return grouped.transformWithStateInPandas(
         statefulProcessor=BalanceKeeper(), outputStructType=EMITTED, outputMode="Append",
         timeMode="None", initialState=initial)
