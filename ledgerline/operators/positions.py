@@ -56,11 +56,16 @@ def wallet_changelog(deltas: DataFrame, *, opening: DataFrame | None = None,
     return out.withColumn("balance", F.col("balance").cast("bigint"))
 
 
-def _positions_at_requests(deltas: DataFrame, requests: DataFrame, opening: DataFrame | None,
-                           bucket_seconds: int, order: list[Column] | None,
-                           dedupe: bool = False) -> DataFrame:
-    """Requests with ``balance`` (sum of earlier deltas plus opening), ``seen``
-    (number of earlier deltas), ``opened`` and ``traded`` (deltas anywhere)."""
+def positions_in_order(deltas: DataFrame, requests: DataFrame, opening: DataFrame | None = None,
+                       bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+                       order: list[Column] | None = None, dedupe: bool = False) -> DataFrame:
+    """Deltas and requests together in event order, each with the position it sees.
+
+    Every row gets ``balance`` (opening plus the deltas up to it, the row
+    included), ``seen`` (deltas up to it), ``opened`` (the instrument had an
+    opening balance) and ``traded`` (the instrument has a delta anywhere).
+    Requests carry a null ``qty``.
+    """
     trades = deltas.select("topic", "partition", "offset", "ts", "kind", "ticker",
                            F.col("qty"), F.lit(1).alias("_is_delta"))
     asks = requests.select("topic", "partition", "offset", "ts", "kind", "ticker",
@@ -78,14 +83,22 @@ def _positions_at_requests(deltas: DataFrame, requests: DataFrame, opening: Data
     out = running(both, ["ticker"], order or event_order(), time_bucket(F.col("ts"), bucket_seconds),
                   measures, initial=seeds, totals=[Measure("traded", F.col("_is_delta"))],
                   dedupe=dedupe)
-    return out.where(F.col("kind") == KIND_REQUEST).select(
-        "topic", "partition", "offset", "ts", "ticker",
+    return out.select(
+        "topic", "partition", "offset", "ts", "kind", "ticker", "qty",
         F.col("balance").cast("bigint").alias("balance"),
         F.coalesce("seen", F.lit(0)).alias("seen"),
         (F.coalesce("opened", F.lit(0)) > 0).alias("opened"),
         (F.coalesce("traded", F.lit(0)) > 0).alias("traded"))
 
 
+def _positions_at_requests(deltas: DataFrame, requests: DataFrame, opening: DataFrame | None,
+                           bucket_seconds: int, order: list[Column] | None,
+                           dedupe: bool = False) -> DataFrame:
+    """Requests with their position (see :func:`positions_in_order`)."""
+    scanned = positions_in_order(deltas, requests, opening, bucket_seconds, order, dedupe)
+    return scanned.where(F.col("kind") == KIND_REQUEST).drop("kind", "qty")
+
+
 def portfolio_lookup(deltas: DataFrame, requests: DataFrame, *, opening: DataFrame | None = None,
                      bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
                      order: list[Column] | None = None, dedupe: bool = False) -> DataFrame:

@@ -2,21 +2,34 @@
 
 Spark cannot join a stream to a streaming aggregate, and an update-mode sum
 emits one row per key and micro-batch rather than one per trade.  So trades
-and requests are unioned into one stream, grouped by instrument, and passed
-through one stateful processor that holds the instrument's balance.  Within
-a micro-batch it sorts the instrument's rows in event order, so that a
-request sees the trades before it; across micro-batches, rows are applied in
-arrival order, as the service does.  State never expires and no watermark
-drops late records.
+and requests are unioned into one stream and each micro-batch is applied to
+per-instrument balances in event order, so that a request sees the trades
+before it; across micro-batches, rows are applied in arrival order, as the
+service does.  State never expires and no watermark drops late records.
+
+Two engines keep the balances:
+
+* ``"tables"`` (default): ``foreachBatch`` runs the batch scan of
+  :mod:`ledgerline.operators.positions` over the micro-batch, seeded with the
+  balances after the previous batch.  Balances are a table below the
+  checkpoint, one version per batch id: batch N reads the newest version
+  older than N and writes version N, so a replayed batch recomputes the same
+  result.  Everything runs in the JVM and a hot instrument is split across
+  tasks as in batch jobs.
+* ``"state_store"``: a keyed stateful operator (``applyInPandasWithState``,
+  or ``transformWithStateInPandas`` when seeded with saved balances) holds
+  one balance per instrument in Spark's state store and applies each
+  instrument's rows in pandas.  Lower latency for small batches, but Python
+  runs once per instrument and micro-batch.
 
 Records repeated by the source (same topic, partition and offset) are
 dropped by Spark's streaming deduplication, which remembers every record id
 in the checkpointed state store; pass ``dedupe=False`` for sources that never
 repeat a record (a Kafka topic read by one query), to keep that state empty.
 
-The processor's state is one balance per instrument; the rows of one
-instrument in one micro-batch are handled in one task, so bound micro-batch
-sizes (``maxFilesPerTrigger``, ``maxOffsetsPerTrigger``) for hot instruments.
+With the state store engine the rows of one instrument in one micro-batch are
+handled in one task, so bound micro-batch sizes (``maxFilesPerTrigger``,
+``maxOffsetsPerTrigger``) for hot instruments.
 """
 
 from __future__ import annotations
@@ -28,7 +41,9 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.operators import positions as POS
 from ledgerline.operators import publish as PUB
+from ledgerline.operators import store as STORE
 from ledgerline.operators import trades as T
 from ledgerline.plans.tables import EXPORTS
 from ledgerline.session import apply_required_conf
@@ -92,6 +107,55 @@ def keep_balances(events: DataFrame, opening: DataFrame | None = None) -> DataFr
         timeMode="None", initialState=initial)
 
 
+def emit_batch(batch: DataFrame, balances: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    """Rows to publish for one micro-batch of the service stream, and the balances after it.
+
+    ``batch`` holds rows of :func:`service_input`; ``balances`` (``ticker,
+    balance``) the balances before it, or None.  The emitted rows have the
+    columns of the state-store engine's output.
+    """
+    trades = batch.where(F.col("kind") != T.KIND_REQUEST)
+    deltas = trades.where(F.col("counts")).select(*T.POSITION, "ticker", F.col("amount").alias("qty"))
+    requests = batch.where(F.col("kind") == T.KIND_REQUEST).select(*T.POSITION, "ticker")
+    scanned = POS.positions_in_order(deltas, requests, opening=balances)
+    is_request = F.col("kind") == T.KIND_REQUEST
+    wallet = scanned.where(~is_request).select(
+        F.lit("wallet").alias("output"), *T.POSITION, "ticker", F.lit(True).alias("has_qty"),
+        F.col("qty"), "balance")
+    portfolio = scanned.where(is_request & ((F.col("seen") > 0) | F.col("opened"))).select(
+        F.lit("portfolio").alias("output"), *T.POSITION, "ticker",
+        F.lit(None).cast("boolean").alias("has_qty"), F.lit(None).cast("bigint").alias("qty"), "balance")
+    delta = trades.select(F.lit("delta").alias("output"), *T.POSITION, "ticker", "has_qty",
+                          F.when(F.col("counts"), F.col("sent")).alias("qty"),
+                          F.lit(None).cast("bigint").alias("balance"))
+    emitted = delta.unionByName(wallet).unionByName(portfolio)
+    moved = POS.wallet_balances(deltas)
+    before = balances if balances is not None else batch.sparkSession.createDataFrame(
+        [], "ticker string, balance bigint")
+    after = STORE.merge_wallet_into_store(before.select("ticker", "balance"), moved)
+    return emitted, after.select("ticker", "balance")
+
+
+def _table_engine(state_dir: str, opening: DataFrame | None, write_rows):
+    """foreachBatch function of the ``"tables"`` engine; ``write_rows`` publishes a batch."""
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        previous = latest_table_version(spark, state_dir, below=batch_id)
+        balances = spark.read.parquet(previous) if previous else (
+            opening.select("ticker", F.coalesce("balance", F.lit(0)).cast("bigint").alias("balance"))
+            if opening is not None else None)
+        batch.persist()
+        try:
+            emitted, after = emit_batch(batch, balances)
+            write_rows(emitted, batch_id)
+            after.write.mode("overwrite").parquet(os.path.join(state_dir, f"v={batch_id:012d}"))
+        finally:
+            batch.unpersist()
+
+    return apply
+
+
 def _write_outputs(out_dir: str):
     """foreachBatch writer: one folder per output and micro-batch, replaced on replay."""
 
@@ -112,23 +176,37 @@ def _write_outputs(out_dir: str):
     return write
 
 
+def _service_stream(spark: SparkSession, location: str, checkpoint: str, out_writer, *, fmt: str,
+                    options: dict | None, opening: DataFrame | None, dedupe: bool, engine: str):
+    """A stream writer applying the service to the three inputs with ``engine``."""
+    apply_required_conf(spark)
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    opts = dict(options or {})
+    if fmt == "kafka":
+        opts.setdefault("kafka.bootstrap.servers", location)
+    purchases, sales, requests = _typed_streams(spark, location, fmt, opts, dedupe)
+    events = service_input(purchases, sales, requests)
+    if engine == "tables":
+        apply = _table_engine(os.path.join(checkpoint, "balances"), opening, out_writer)
+        return events.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+    if engine == "state_store":
+        emitted = keep_balances(events, opening)
+        return emitted.writeStream.foreachBatch(out_writer).option("checkpointLocation", checkpoint)
+    raise ValueError(f"engine must be 'tables' or 'state_store', not {engine!r}")
+
+
 def run_service(spark: SparkSession, location: str, out_dir: str, checkpoint: str, *,
                 fmt: str = "parquet", options: dict | None = None, opening: DataFrame | None = None,
-                dedupe: bool = True, available_now: bool = True, trigger_seconds: int = 10):
+                dedupe: bool = True, available_now: bool = True, trigger_seconds: int = 10,
+                engine: str = "tables"):
     """Start the streaming service from the three input topics to three topic folders.
 
     ``location`` names the source: a folder of topic exports, or for
     ``fmt="kafka"`` the comma-separated bootstrap servers.  Returns the
     started query; with ``available_now`` it stops once the input is drained.
     """
-    apply_required_conf(spark)
-    opts = dict(options or {})
-    if fmt == "kafka":
-        opts.setdefault("kafka.bootstrap.servers", location)
-    purchases, sales, requests = _typed_streams(spark, location, fmt, opts, dedupe)
-    emitted = keep_balances(service_input(purchases, sales, requests), opening)
-    writer = emitted.writeStream.foreachBatch(_write_outputs(out_dir)).option(
-        "checkpointLocation", checkpoint)
+    writer = _service_stream(spark, location, checkpoint, _write_outputs(out_dir), fmt=fmt,
+                             options=options, opening=opening, dedupe=dedupe, engine=engine)
     writer = writer.trigger(availableNow=True) if available_now else \
         writer.trigger(processingTime=f"{trigger_seconds} seconds")
     return writer.start()
@@ -154,19 +232,18 @@ def _emitted_writer(out_dir: str, outputs: tuple[str, ...]):
 
 def run_balances(spark: SparkSession, location: str, out_dir: str, checkpoint: str, *,
                  opening: DataFrame | None = None, fmt: str = "parquet", options: dict | None = None,
-                 dedupe: bool = True, max_files_per_trigger: int | None = None):
-    """Run the balance keeper over the three streams, keeping its wallet and portfolio rows.
+                 dedupe: bool = True, max_files_per_trigger: int | None = None,
+                 engine: str = "tables"):
+    """Keep balances over the three streams, writing the wallet and portfolio rows.
 
     Drains the available input and returns the finished query.
     """
-    apply_required_conf(spark)
     opts = dict(options or {})
     if max_files_per_trigger:
         opts["maxFilesPerTrigger"] = str(max_files_per_trigger)
-    purchases, sales, requests = _typed_streams(spark, location, fmt, opts, dedupe)
-    emitted = keep_balances(service_input(purchases, sales, requests), opening)
-    query = (emitted.writeStream.foreachBatch(_emitted_writer(out_dir, ("wallet", "portfolio")))
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    writer = _service_stream(spark, location, checkpoint, _emitted_writer(out_dir, ("wallet", "portfolio")),
+                             fmt=fmt, options=opts, opening=opening, dedupe=dedupe, engine=engine)
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     return query
 

@@ -63,21 +63,22 @@ def test_stream_equals_batch(spark, sf_small, scratch_dir):
     assert rows(got) == rows(want)
 
 
-def test_restart_in_slices_equals_batch(spark, sf_small, scratch_dir, cuts):
+@pytest.mark.parametrize("engine", ["tables", "state_store"])
+def test_restart_in_slices_equals_batch(spark, sf_small, scratch_dir, cuts, engine):
     src = os.path.join(scratch_dir, "src")
     _slices(sf_small, src, cuts, upto=2)
     out, chk = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "chk")
     opts = {"maxFilesPerTrigger": "1"}
-    S.run_service(spark, src, out, chk, options=opts).awaitTermination()
+    S.run_service(spark, src, out, chk, options=opts, engine=engine).awaitTermination()
     first = S.read_outputs(spark, out).count()
     _slices(sf_small, src, cuts, upto=3)
-    S.run_service(spark, src, out, chk, options=opts).awaitTermination()
+    S.run_service(spark, src, out, chk, options=opts, engine=engine).awaitTermination()
     got = rows(S.read_outputs(spark, out))
     want = rows(Q.position_keeping_job(spark, sf_small, os.path.join(scratch_dir, "b")))
     assert first < sum(want.values())
     assert got == want
     # Running again with nothing new changes nothing.
-    S.run_service(spark, src, out, chk, options=opts).awaitTermination()
+    S.run_service(spark, src, out, chk, options=opts, engine=engine).awaitTermination()
     assert rows(S.read_outputs(spark, out)) == want
 
 
@@ -90,7 +91,8 @@ def test_repeated_delivery_counts_once(spark, sf_small, scratch_dir, cuts):
     assert rows(table) == rows(Q.wallet_balances(spark, sf_small))
 
 
-def test_balance_laws_for_any_arrival(spark, sf_small, scratch_dir, cuts):
+@pytest.mark.parametrize("engine", ["tables", "state_store"])
+def test_balance_laws_for_any_arrival(spark, sf_small, scratch_dir, cuts, engine):
     """The latest slice arrives first: the laws of the service still hold."""
     src = os.path.join(scratch_dir, "late")
     _slices(sf_small, src, cuts, upto=3)
@@ -98,7 +100,9 @@ def test_balance_laws_for_any_arrival(spark, sf_small, scratch_dir, cuts):
         folder = os.path.join(src, f"{name}.parquet")
         os.utime(os.path.join(folder, "part-00002.parquet"), (999_000, 999_000))
     out = os.path.join(scratch_dir, "w")
-    got = ST.stream_wallet(spark, src, out)
+    S.run_balances(spark, src, os.path.join(out, "out"), os.path.join(out, "checkpoint"),
+                   max_files_per_trigger=1, engine=engine)
+    got = S.read_balance_rows(spark, os.path.join(out, "out"))
     wallet = got.where("output = 'wallet'")
     assert wallet.count() == Q.wallet_changelog(spark, sf_small).count()
     # The last wallet row per instrument, in batch and then event order, holds its balance.
@@ -128,8 +132,14 @@ def test_replayed_batch_writes_once(spark, sf_small, scratch_dir):
     assert S.read_outputs(spark, out).count() == emitted.count()
 
 
-def test_resume_from_store_equals_batch(spark, sf_small, scratch_dir):
-    got = ST.stream_resume_from_store(spark, sf_small, os.path.join(scratch_dir, "r"))
+@pytest.mark.parametrize("engine", ["tables", "state_store"])
+def test_resume_from_store_equals_batch(spark, sf_small, scratch_dir, engine):
+    from ledgerline.operators.store import restore_wallet_state
+    opening = restore_wallet_state(Q.Inputs(spark, sf_small).export("store"))
+    out = os.path.join(scratch_dir, "r")
+    S.run_balances(spark, sf_small, os.path.join(out, "out"), os.path.join(out, "checkpoint"),
+                   opening=opening, engine=engine)
+    got = S.read_balance_rows(spark, os.path.join(out, "out"))
     wallet = {(r.topic, r.partition, r.offset): r.balance for r in got.where("output = 'wallet'").collect()}
     want = {(r.topic, r.partition, r.offset): r.balance
             for r in Q.resume_wallet_changelog(spark, sf_small).collect()}
