@@ -56,19 +56,24 @@ cloudpickle.register_pickle_by_value(keeper)
 
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-def _typed_streams(spark: SparkSession, location: str, fmt: str, options: dict, dedupe: bool):
+def _typed_streams(spark: SparkSession, location: str, fmt: str, options: dict):
     def read(name):
         path = location if fmt == "kafka" else os.path.join(location, f"{EXPORTS[name]}.{fmt}")
         topic = {"bought": TP.TOPIC_BOUGHT, "sold": TP.TOPIC_SOLD, "command": TP.TOPIC_COMMAND}[name]
         return TP.read_topic(spark, topic if fmt == "kafka" else path, stream=True, fmt=fmt,
                              options=options)
 
-    purchases = T.trade_records(read("bought"), T.KIND_PURCHASE, distinct=dedupe)
-    sales = T.trade_records(read("sold"), T.KIND_SALE, distinct=dedupe)
-    requests = T.request_records(read("command"), distinct=dedupe)
+    purchases = T.trade_records(read("bought"), T.KIND_PURCHASE, distinct=False)
+    sales = T.trade_records(read("sold"), T.KIND_SALE, distinct=False)
+    requests = T.request_records(read("command"), distinct=False)
     return purchases, sales, requests
 
 
+def _once(stream: DataFrame, dedupe: bool) -> DataFrame:
+    """Drop repeated deliveries of a record: one deduplication over the merged stream."""
+    return stream.dropDuplicates(TP.RECORD_ID) if dedupe else stream
+
+
 def service_input(purchases: DataFrame, sales: DataFrame, requests: DataFrame,
                   *, negate_sales: bool = False) -> DataFrame:
     """One stream of merged deltas and valid requests, ready for the processor."""
@@ -184,8 +189,8 @@ def _service_stream(spark: SparkSession, location: str, checkpoint: str, out_wri
     opts = dict(options or {})
     if fmt == "kafka":
         opts.setdefault("kafka.bootstrap.servers", location)
-    purchases, sales, requests = _typed_streams(spark, location, fmt, opts, dedupe)
-    events = service_input(purchases, sales, requests)
+    purchases, sales, requests = _typed_streams(spark, location, fmt, opts)
+    events = _once(service_input(purchases, sales, requests), dedupe)
     if engine == "tables":
         apply = _table_engine(os.path.join(checkpoint, "balances"), opening, out_writer)
         return events.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
@@ -268,8 +273,8 @@ def run_delta_topic(spark: SparkSession, location: str, out_dir: str, checkpoint
     opts = dict(options or {})
     if max_files_per_trigger:
         opts["maxFilesPerTrigger"] = str(max_files_per_trigger)
-    purchases, sales, _ = _typed_streams(spark, location, fmt, opts, dedupe)
-    merged = T.merge_deltas(T.bought_deltas(purchases), T.sold_deltas(sales))
+    purchases, sales, _ = _typed_streams(spark, location, fmt, opts)
+    merged = _once(T.merge_deltas(T.bought_deltas(purchases), T.sold_deltas(sales)), dedupe)
     query = (merged.select(*T.POSITION, "ticker", "has_qty", "qty").writeStream.format("parquet")
              .option("path", out_dir).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
@@ -292,8 +297,9 @@ def run_wallet_table(spark: SparkSession, location: str, out_dir: str, checkpoin
     opts = dict(options or {})
     if max_files_per_trigger:
         opts["maxFilesPerTrigger"] = str(max_files_per_trigger)
-    purchases, sales, _ = _typed_streams(spark, location, fmt, opts, dedupe)
-    deltas = T.countable_deltas(T.merge_deltas(T.bought_deltas(purchases), T.sold_deltas(sales)))
+    purchases, sales, _ = _typed_streams(spark, location, fmt, opts)
+    deltas = _once(T.countable_deltas(T.merge_deltas(T.bought_deltas(purchases), T.sold_deltas(sales))),
+                   dedupe)
     sums = deltas.groupBy("ticker").agg(F.sum("qty").cast("bigint").alias("balance"))
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
