@@ -130,7 +130,9 @@ def wallet_as_of(deltas: DataFrame, moment: dt.datetime | str) -> DataFrame:
     """Balance of every instrument from the deltas stamped at or before ``moment``.
 
     Late records count by their timestamp, not by arrival.  The filter is on
-    the scan column, so it prunes row groups of the source files.
+    the scan column, so it prunes row groups of the source files.  Give
+    ``moment`` with a time zone (a naive datetime is read in the Python
+    process's local zone) or as text in the session's zone.
     """
     return wallet_balances(deltas.where(F.col("ts") <= F.lit(moment).cast("timestamp")))
 

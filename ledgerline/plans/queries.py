@@ -27,7 +27,7 @@ from ledgerline.plans.tables import Inputs, output_folder
 from ledgerline.sources import topics as TP
 
 # Moment of the point-in-time wallet report: midnight UTC starting 2026-03-16.
-WALLET_AS_OF_MOMENT = dt.datetime(2026, 3, 16, 0, 0, 0)
+WALLET_AS_OF_MOMENT = dt.datetime(2026, 3, 16, 0, 0, 0, tzinfo=dt.timezone.utc)
 
 _TRADE = ["partition", "offset", "ts", "readable", "ticker", "has_qty", "qty"]
 
