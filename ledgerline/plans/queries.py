@@ -273,26 +273,31 @@ def publish_canonical_purchases(spark: SparkSession, folder: str,
 def position_keeping_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Replay the three input topics and publish the delta, wallet and portfolio topics.
 
-    The merged deltas and valid requests are decoded once and kept (memory,
-    spilling to disk) for the three writes.  Returns every published record.
+    Records are decoded once and repeated copies dropped inside the one
+    running-balance scan that feeds both the wallet and the portfolio topic;
+    the merged deltas and the scan are kept (memory, spilling to disk) for
+    the three writes.  Returns every published record.
     """
     ins = Inputs(spark, folder)
     out = out_dir or output_folder(spark, "position_keeping_job", folder)
     merged = ins.merged_deltas().persist(StorageLevel.MEMORY_AND_DISK)
-    requests = ins.valid_requests().persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        deltas = T.countable_deltas(merged)
-        outputs = {
-            "delta": (PUB.delta_records(merged), TP.TOPIC_DELTA),
-            "wallet": (PUB.wallet_records(POS.wallet_changelog(deltas)), TP.TOPIC_WALLET),
-            "portfolio": (PUB.portfolio_records(POS.portfolio_lookup(deltas, requests)),
-                          TP.TOPIC_PORTFOLIO),
-        }
-        for name, (published, topic) in outputs.items():
-            TP.write_topic(PUB.to_envelope(published, topic), os.path.join(out, name))
+        scanned = POS.positions_in_order(T.countable_deltas(merged), ins.valid_requests())
+        scanned = scanned.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            is_request = F.col("kind") == T.KIND_REQUEST
+            answered = is_request & ((F.col("seen") > 0) | F.col("opened"))
+            outputs = {
+                "delta": (PUB.delta_records(merged), TP.TOPIC_DELTA),
+                "wallet": (PUB.wallet_records(scanned.where(~is_request)), TP.TOPIC_WALLET),
+                "portfolio": (PUB.portfolio_records(scanned.where(answered)), TP.TOPIC_PORTFOLIO),
+            }
+            for name, (published, topic) in outputs.items():
+                TP.write_topic(PUB.to_envelope(published, topic), os.path.join(out, name))
+        finally:
+            scanned.unpersist()
     finally:
         merged.unpersist()
-        requests.unpersist()
     return read_published(spark, out)
 
 

@@ -131,14 +131,17 @@ def write_topic(records: DataFrame, location: str, *, fmt: str = "parquet",
     For Parquet folders the output is laid out by topic partition and written
     with dynamic partition overwrite: each written topic partition is replaced
     as a whole, so running a replay again on the same input adds no record,
-    and partitions the run does not touch are kept.  For ``fmt="kafka"``
-    ``location`` is the topic name; Kafka delivery is at least once.
+    and partitions the run does not touch are kept.  Rows are rebalanced on
+    the topic partition first, so each folder gets a few files of the
+    advisory size (adaptive execution splits a skewed partition) instead of
+    one small file per task.  For ``fmt="kafka"`` ``location`` is the topic
+    name; Kafka delivery is at least once.
     """
     if fmt == "kafka":
         (records.select("key", "value", "partition").write.format("kafka")
          .option("topic", location).options(**(options or {})).save())
         return
-    (records.select(*ENVELOPE_COLUMNS).write.format(fmt)
+    (records.select(*ENVELOPE_COLUMNS).hint("rebalance", "partition").write.format(fmt)
      .option("partitionOverwriteMode", "dynamic").options(**(options or {}))
      .partitionBy("partition").mode("overwrite").save(location))
 
