@@ -9,23 +9,25 @@ service does.  State never expires and no watermark drops late records.
 
 Two engines keep the balances:
 
-* ``"tables"`` (default): ``foreachBatch`` runs the batch scan of
+* ``"state_store"`` (default): a keyed stateful operator
+  (``applyInPandasWithState``, or ``transformWithStateInPandas`` when seeded
+  with saved balances) holds one balance per instrument in Spark's state
+  store and applies each instrument's rows in pandas.  Python runs once per
+  instrument and micro-batch.
+* ``"tables"``: ``foreachBatch`` runs the batch scan of
   :mod:`ledgerline.operators.positions` over the micro-batch, seeded with the
   balances after the previous batch.  Balances are a table below the
   checkpoint, one version per batch id: batch N reads the newest version
   older than N and writes version N, so a replayed batch recomputes the same
   result.  Everything runs in the JVM and a hot instrument is split across
   tasks as in batch jobs.
-* ``"state_store"``: a keyed stateful operator (``applyInPandasWithState``,
-  or ``transformWithStateInPandas`` when seeded with saved balances) holds
-  one balance per instrument in Spark's state store and applies each
-  instrument's rows in pandas.  Lower latency for small batches, but Python
-  runs once per instrument and micro-batch.
 
 Records repeated by the source (same topic, partition and offset) are
 dropped by Spark's streaming deduplication, which remembers every record id
 in the checkpointed state store; pass ``dedupe=False`` for sources that never
-repeat a record (a Kafka topic read by one query), to keep that state empty.
+repeat a record (a Kafka topic read by one query), to keep that state empty
+(then raise Kafka's ``minPartitions`` if topics have fewer partitions than
+the cluster has cores, as decoding runs where records are read).
 
 With the state store engine the rows of one instrument in one micro-batch are
 handled in one task, so bound micro-batch sizes (``maxFilesPerTrigger``,
@@ -56,12 +58,19 @@ cloudpickle.register_pickle_by_value(keeper)
 
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-def _typed_streams(spark: SparkSession, location: str, fmt: str, options: dict):
+def _typed_streams(spark: SparkSession, location: str, fmt: str, options: dict, dedupe: bool):
+    """Typed purchase, sale and request streams.
+
+    With ``dedupe`` repeated deliveries are dropped from the raw records
+    before decoding; the deduplication's shuffle also spreads the rows, so
+    the costly decoding runs in parallel after it.
+    """
     def read(name):
         path = location if fmt == "kafka" else os.path.join(location, f"{EXPORTS[name]}.{fmt}")
         topic = {"bought": TP.TOPIC_BOUGHT, "sold": TP.TOPIC_SOLD, "command": TP.TOPIC_COMMAND}[name]
-        return TP.read_topic(spark, topic if fmt == "kafka" else path, stream=True, fmt=fmt,
-                             options=options)
+        raw = TP.read_topic(spark, topic if fmt == "kafka" else path, stream=True, fmt=fmt,
+                            options=options).select(*TP.RECORD_ID, "timestamp", "value")
+        return raw.dropDuplicates(TP.RECORD_ID) if dedupe else raw
 
     purchases = T.trade_records(read("bought"), T.KIND_PURCHASE, distinct=False)
     sales = T.trade_records(read("sold"), T.KIND_SALE, distinct=False)
@@ -69,11 +78,6 @@ def _typed_streams(spark: SparkSession, location: str, fmt: str, options: dict):
     return purchases, sales, requests
 
 
-def _once(stream: DataFrame, dedupe: bool) -> DataFrame:
-    """Drop repeated deliveries of a record: one deduplication over the merged stream."""
-    return stream.dropDuplicates(TP.RECORD_ID) if dedupe else stream
-
-
 def service_input(purchases: DataFrame, sales: DataFrame, requests: DataFrame,
                   *, negate_sales: bool = False) -> DataFrame:
     """One stream of merged deltas and valid requests, ready for the processor."""
@@ -150,7 +154,10 @@ def _table_engine(state_dir: str, opening: DataFrame | None, write_rows):
         balances = spark.read.parquet(previous) if previous else (
             opening.select("ticker", F.coalesce("balance", F.lit(0)).cast("bigint").alias("balance"))
             if opening is not None else None)
+        # Materialize the micro-batch once: its plan holds the stateful
+        # deduplication, which must run in one job, not once per use.
         batch.persist()
+        batch.count()
         try:
             emitted, after = emit_batch(batch, balances)
             write_rows(emitted, batch_id)
@@ -189,8 +196,8 @@ def _service_stream(spark: SparkSession, location: str, checkpoint: str, out_wri
     opts = dict(options or {})
     if fmt == "kafka":
         opts.setdefault("kafka.bootstrap.servers", location)
-    purchases, sales, requests = _typed_streams(spark, location, fmt, opts)
-    events = _once(service_input(purchases, sales, requests), dedupe)
+    purchases, sales, requests = _typed_streams(spark, location, fmt, opts, dedupe)
+    events = service_input(purchases, sales, requests)
     if engine == "tables":
         apply = _table_engine(os.path.join(checkpoint, "balances"), opening, out_writer)
         return events.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
@@ -203,7 +210,7 @@ def _service_stream(spark: SparkSession, location: str, checkpoint: str, out_wri
 def run_service(spark: SparkSession, location: str, out_dir: str, checkpoint: str, *,
                 fmt: str = "parquet", options: dict | None = None, opening: DataFrame | None = None,
                 dedupe: bool = True, available_now: bool = True, trigger_seconds: int = 10,
-                engine: str = "tables"):
+                engine: str = "state_store"):
     """Start the streaming service from the three input topics to three topic folders.
 
     ``location`` names the source: a folder of topic exports, or for
@@ -238,7 +245,7 @@ def _emitted_writer(out_dir: str, outputs: tuple[str, ...]):
 def run_balances(spark: SparkSession, location: str, out_dir: str, checkpoint: str, *,
                  opening: DataFrame | None = None, fmt: str = "parquet", options: dict | None = None,
                  dedupe: bool = True, max_files_per_trigger: int | None = None,
-                 engine: str = "tables"):
+                 engine: str = "state_store"):
     """Keep balances over the three streams, writing the wallet and portfolio rows.
 
     Drains the available input and returns the finished query.
@@ -273,8 +280,8 @@ def run_delta_topic(spark: SparkSession, location: str, out_dir: str, checkpoint
     opts = dict(options or {})
     if max_files_per_trigger:
         opts["maxFilesPerTrigger"] = str(max_files_per_trigger)
-    purchases, sales, _ = _typed_streams(spark, location, fmt, opts)
-    merged = _once(T.merge_deltas(T.bought_deltas(purchases), T.sold_deltas(sales)), dedupe)
+    purchases, sales, _ = _typed_streams(spark, location, fmt, opts, dedupe)
+    merged = T.merge_deltas(T.bought_deltas(purchases), T.sold_deltas(sales))
     query = (merged.select(*T.POSITION, "ticker", "has_qty", "qty").writeStream.format("parquet")
              .option("path", out_dir).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
@@ -297,9 +304,8 @@ def run_wallet_table(spark: SparkSession, location: str, out_dir: str, checkpoin
     opts = dict(options or {})
     if max_files_per_trigger:
         opts["maxFilesPerTrigger"] = str(max_files_per_trigger)
-    purchases, sales, _ = _typed_streams(spark, location, fmt, opts)
-    deltas = _once(T.countable_deltas(T.merge_deltas(T.bought_deltas(purchases), T.sold_deltas(sales))),
-                   dedupe)
+    purchases, sales, _ = _typed_streams(spark, location, fmt, opts, dedupe)
+    deltas = T.countable_deltas(T.merge_deltas(T.bought_deltas(purchases), T.sold_deltas(sales)))
     sums = deltas.groupBy("ticker").agg(F.sum("qty").cast("bigint").alias("balance"))
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
