@@ -42,7 +42,7 @@ def fail_on_bad_records(report: DataFrame) -> None:
             f"bad records in topic {first['topic']}: {first['records']} {first['reason']}")
 
 
-# Reference SQL (DuckDB) for late records over the three raw exports.
+# DuckDB SQL stating the expected late records over the three raw exports (used by tests).
 LATE_RECORDS_SQL = """
 WITH records AS (
   SELECT DISTINCT topic, "partition", "offset", "timestamp" AS ts FROM (

@@ -106,7 +106,7 @@ def distinct_records(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-# Reference SQL (DuckDB) for compacting the purchases export.
+# DuckDB SQL stating the expected compacted purchases export (used by tests).
 COMPACT_BOUGHT_LOG_SQL = "SELECT DISTINCT * FROM bought_log"
 
 

@@ -1,4 +1,4 @@
-"""Queries that need no payload decoding, against their DuckDB reference SQL."""
+"""Queries that need no payload decoding, against DuckDB SQL stating their results."""
 
 import os
 from collections import Counter
