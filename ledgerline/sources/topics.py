@@ -79,10 +79,13 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     (the normal case at scale) already have enough splits and are left alone,
     so no shuffle is added there.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without direct access to the cluster (Spark Connect) keep the read as is.
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def _is_dir(spark: SparkSession, location: str) -> bool:
