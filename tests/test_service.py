@@ -226,3 +226,14 @@ def test_publish_canonical_purchases(spark, folder, model, scratch_dir):
     for r in rows:
         p = readable[(r.src_partition, r.src_offset)]
         assert M.decode_trade(r.value_json.encode("utf-8")) == (True, p["ticker"], p["has_qty"], p["qty"])
+
+
+@pytest.mark.parametrize("sink", ["sink_delta", "sink_wallet", "sink_portfolio"])
+def test_sink_rerun_adds_nothing(spark, folder, model, scratch_dir, sink):
+    out = os.path.join(scratch_dir, sink)
+    first = getattr(Q, sink)(spark, folder, out).count()
+    again = getattr(Q, sink)(spark, folder, out).count()
+    changelog, answers, _ = model.replay()
+    expected = {"sink_delta": len(model.merged), "sink_wallet": len(changelog),
+                "sink_portfolio": len(answers)}[sink]
+    assert first == again == expected
