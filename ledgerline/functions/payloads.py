@@ -102,13 +102,15 @@ class _Stages:
         return self.df.select(*keep, F.inline(F.array(F.struct(result.alias(out)))))
 
 
-def _ticker_steps(st: _Stages, ticker_v: Column) -> tuple[Column, Column]:
+def _ticker_steps(st: _Stages, ticker_v: Column, kind: Column | None = None) -> tuple[Column, Column]:
     """(ok, ticker) for the variant held by a ``ticker`` field.
 
     Missing or null gives a null ticker; a string is kept exactly; a number or
     boolean becomes its JSON text; an object or array is not readable.
+    ``kind`` is the field's variant type when a step already computed it.
     """
-    (kind,) = st.add(tkind=F.schema_of_variant(ticker_v))
+    if kind is None:
+        (kind,) = st.add(tkind=F.schema_of_variant(ticker_v))
     ok = ticker_v.isNull() | ~(kind.startswith("OBJECT") | kind.startswith("ARRAY"))
     ticker = (F.when(ticker_v.isNull() | (kind == "VOID"), F.lit(None).cast("string"))
               .when(kind == "STRING", F.variant_get(ticker_v, "$", "string"))
@@ -116,16 +118,18 @@ def _ticker_steps(st: _Stages, ticker_v: Column) -> tuple[Column, Column]:
     return ok, ticker
 
 
-def _qty_steps(st: _Stages, qty_v: Column) -> tuple[Column, Column, Column]:
+def _qty_steps(st: _Stages, qty_v: Column, **with_first: Column) -> tuple[Column, ...]:
     """(ok, has_qty, qty) for the variant held by a ``qty`` field.
 
     Missing or null: no quantity.  An object may only hold ``value``.  A bare
     number stands for the value.  Anything else is not readable.  The value:
     null stays null; integers are kept; a number with a fraction is
     truncated toward zero; a string must hold an integer; results must fit
-    in 64 bits.
+    in 64 bits.  Columns in ``with_first`` are added in the first step and
+    returned after the three results.
     """
-    qkind, qfields = st.add(qkind=F.schema_of_variant(qty_v), qfields=_object_fields(qty_v))
+    qkind, qfields, *extra = st.add(qkind=F.schema_of_variant(qty_v), qfields=_object_fields(qty_v),
+                                    **with_first)
     has_qty = qty_v.isNotNull() & (qkind != "VOID")
     (value_v,) = st.add(value=F.when(qfields.isNotNull(), _field(qfields, "value"))
                         .when(_is_number(qkind), qty_v))
@@ -135,11 +139,10 @@ def _qty_steps(st: _Stages, qty_v: Column) -> tuple[Column, Column, Column]:
     text = F.variant_get(value_v, "$", "string")
     number = F.when(_is_number(vkind), as_long).when(
         (vkind == "STRING") & text.rlike(_INTEGER_TEXT), as_long)
-    (number,) = st.add(number=number)
     value_ok = absent | number.isNotNull()
     shape_ok = (qfields.isNotNull() & _only_keys(qfields, "value")) | _is_number(qkind)
     ok = ~has_qty | (shape_ok & value_ok)
-    return ok, has_qty, F.when(has_qty & ~absent, number)
+    return (ok, has_qty, F.when(has_qty & ~absent, number), *extra)
 
 
 def with_decoded_trade(df: DataFrame, value: str = "value", out: str = "decoded") -> DataFrame:
@@ -159,8 +162,8 @@ def with_decoded_trade(df: DataFrame, value: str = "value", out: str = "decoded"
     (v,) = st.add(v=parse_payload(F.col(value)))
     (fields,) = st.add(fields=_object_fields(v))
     ticker_v, qty_v = st.add(tv=_field(fields, "ticker"), qv=_field(fields, "qty"))
-    ticker_ok, ticker = _ticker_steps(st, ticker_v)
-    qty_ok, has_qty, qty = _qty_steps(st, qty_v)
+    qty_ok, has_qty, qty, ticker_kind = _qty_steps(st, qty_v, tkind=F.schema_of_variant(ticker_v))
+    ticker_ok, ticker = _ticker_steps(st, ticker_v, ticker_kind)
     readable = F.coalesce(fields.isNotNull() & _only_keys(fields, "ticker", "qty")
                           & ticker_ok & qty_ok, F.lit(False))
     (readable,) = st.add(readable=readable)
