@@ -147,3 +147,19 @@ def test_resume_from_store_equals_batch(spark, sf_small, scratch_dir, engine):
     answers = {(r.partition, r.offset): r.balance for r in got.where("output = 'portfolio'").collect()}
     assert answers == {(r.partition, r.offset): r.balance
                        for r in Q.resume_portfolio_answers(spark, sf_small).collect()}
+
+
+def test_command_line_service_drains_and_resumes(spark, sf_small, scratch_dir):
+    from ledgerline.__main__ import main
+    from ledgerline.session import work_path
+
+    spark.conf.set("spark.ledgerline.availableNow", "true")
+    try:
+        assert main([sf_small]) == 0
+        first = S.read_outputs(spark, work_path(spark, "service", "topics")).count()
+        assert main([sf_small]) == 0
+        again = S.read_outputs(spark, work_path(spark, "service", "topics")).count()
+    finally:
+        spark.conf.unset("spark.ledgerline.availableNow")
+    assert first == again == Q.position_keeping_job(spark, sf_small, os.path.join(scratch_dir, "b")).count()
+    assert main([]) == 2
