@@ -1,6 +1,6 @@
 """Run the position-keeping service continuously.
 
-    spark-submit -m ledgerline SOURCE      (or: python -m ledgerline SOURCE)
+    python -m ledgerline SOURCE
 
 SOURCE names where the three input topics are: a folder of topic exports, or
 ``kafka://host:port[,host:port...]`` for a Kafka cluster.  The delta, wallet
