@@ -37,7 +37,6 @@ handled in one task, so bound micro-batch sizes (``maxFilesPerTrigger``,
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
