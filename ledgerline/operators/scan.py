@@ -120,7 +120,10 @@ def running(df: DataFrame, keys: list[str], order: list[Column], bucket: Column,
                         _combine(m.op, F.col(f"_init_{m.name}"), F.col(f"_base_{m.name}"))))
         bases = bases.drop("_ik")
 
-    joined = rows.join(bases, (F.col(_KEY) == F.col("_bk")) & (F.col(_BUCKET) == F.col("_bb")))
+    # The bases hold one row per bucket: hash them per partition instead of
+    # sorting the rows for a merge join (the window sorts them anyway).
+    joined = rows.join(bases.hint("shuffle_hash"),
+                       (F.col(_KEY) == F.col("_bk")) & (F.col(_BUCKET) == F.col("_bb")))
     inside = Window.partitionBy(_KEY, _BUCKET).orderBy(*order)
     out = joined
     for m in measures:
