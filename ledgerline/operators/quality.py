@@ -73,6 +73,27 @@ def late_records(records: DataFrame, *, offsets_per_bucket: int = 1 << 16) -> Da
     return late.select("topic", "partition", "offset", "ts", "prior_max", lag.alias("lag_ms"))
 
 
+def producer_retries(records: DataFrame) -> DataFrame:
+    """Records that repeat an earlier record of their partition: a producer retry.
+
+    A retry carries the same key, payload, partition and timestamp as an
+    earlier record at a lower offset.  The service counts every retry, so
+    this shows how much retries inflate balances.  ``records`` holds distinct
+    records (``topic, partition, offset, timestamp, key, value``); one row per
+    retry with ``first_offset``, the offset of the first copy.  Copies are
+    grouped with a hash aggregation (null key and null payload compare
+    equal), so no group is sorted in one task.
+    """
+    group = ["topic", "partition", "key", "value", "timestamp"]
+    firsts = records.groupBy(*group).agg(F.min("offset").alias("first_offset"),
+                                         F.count(F.lit(1)).alias("_copies"))
+    repeated = firsts.where(F.col("_copies") > 1).select(
+        F.struct(*group).alias("_g"), "first_offset")
+    keyed = records.withColumn("_g", F.struct(*group))
+    return keyed.join(repeated, "_g").where(F.col("offset") > F.col("first_offset")).select(
+        "topic", "partition", "offset", F.col("timestamp").alias("ts"), "first_offset")
+
+
 def hot_tickers(deltas: DataFrame, top: int = 10) -> DataFrame:
     """The ``top`` instruments with the most deltas, and their share of all deltas.
 

@@ -362,6 +362,15 @@ def topic_validation_report(spark: SparkSession, folder: str, strict: bool = Fal
     return report
 
 
+def producer_retries(spark: SparkSession, folder: str) -> DataFrame:
+    """Producer retries in the three input topics: later copies of a record."""
+    ins = Inputs(spark, folder)
+    frames = [TP.distinct_records(ins.export(name).select(
+        "topic", "partition", "offset", "timestamp", "key", "value"))
+        for name in ("bought", "sold", "command")]
+    return Q.producer_retries(frames[0].unionByName(frames[1]).unionByName(frames[2]))
+
+
 def late_records(spark: SparkSession, folder: str) -> DataFrame:
     """Records stamped earlier than one already appended to their topic partition."""
     ins = Inputs(spark, folder)

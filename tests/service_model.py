@@ -32,19 +32,19 @@ class Service:
             readable, ticker, has_qty, qty = M.decode_trade(r["value"])
             self.purchases.append(dict(topic=r["topic"], partition=r["partition"], offset=r["offset"],
                                        ts=r["timestamp"], kind=0, readable=readable, ticker=ticker,
-                                       has_qty=has_qty, qty=qty, value=r["value"]))
+                                       has_qty=has_qty, qty=qty, value=r["value"], key=r["key"]))
         self.sales = []
         for r in _records(folder, "sold_log"):
             readable, ticker, has_qty, qty = M.decode_trade(r["value"])
             self.sales.append(dict(topic=r["topic"], partition=r["partition"], offset=r["offset"],
                                    ts=r["timestamp"], kind=1, readable=readable, ticker=ticker,
-                                   has_qty=has_qty, qty=qty, value=r["value"]))
+                                   has_qty=has_qty, qty=qty, value=r["value"], key=r["key"]))
         self.requests = []
         for r in _records(folder, "command_log"):
             readable, ticker = M.decode_command(r["value"])
             self.requests.append(dict(topic=r["topic"], partition=r["partition"], offset=r["offset"],
                                       ts=r["timestamp"], kind=2, readable=readable, ticker=ticker,
-                                      value=r["value"]))
+                                      value=r["value"], key=r["key"]))
         self.merged = [p for p in self.purchases if p["readable"]] + \
             [s for s in self.sales if s["readable"] and s["has_qty"]]
         sign = {0: 1, 1: -1 if negate_sales else 1}
@@ -155,3 +155,16 @@ class Service:
                     out[(r["topic"], r["partition"], r["offset"])] = (prior, lag)
                 prior = r["ts"] if prior is None else max(prior, r["ts"])
         return out
+
+
+    def retries(self):
+        first = {}
+        for r in sorted(self.purchases + self.sales + self.requests, key=lambda r: r["offset"]):
+            group = (r["topic"], r["partition"], r["key"], r["value"], r["ts"])
+            first.setdefault(group, r["offset"])
+        out = {}
+        for r in self.purchases + self.sales + self.requests:
+            group = (r["topic"], r["partition"], r["key"], r["value"], r["ts"])
+            if r["offset"] > first[group]:
+                out[(r["topic"], r["partition"], r["offset"])] = first[group]
+        return out

@@ -237,3 +237,11 @@ def test_sink_rerun_adds_nothing(spark, folder, model, scratch_dir, sink):
     expected = {"sink_delta": len(model.merged), "sink_wallet": len(changelog),
                 "sink_portfolio": len(answers)}[sink]
     assert first == again == expected
+
+
+def test_producer_retries(spark, folder, model):
+    rows = Q.producer_retries(spark, folder).collect()
+    got = {(r.topic, r.partition, r.offset): r.first_offset for r in rows}
+    want = model.retries()
+    assert got == want
+    assert want, "the tables hold producer retries"
