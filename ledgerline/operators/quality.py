@@ -73,6 +73,23 @@ def late_records(records: DataFrame, *, offsets_per_bucket: int = 1 << 16) -> Da
     return late.select("topic", "partition", "offset", "ts", "prior_max", lag.alias("lag_ms"))
 
 
+# DuckDB SQL stating the expected producer retries over the three raw exports (used by tests).
+PRODUCER_RETRIES_SQL = """
+WITH records AS (
+  SELECT DISTINCT topic, "partition", "offset", "timestamp", "key", "value" FROM (
+    SELECT * FROM bought_log UNION ALL SELECT * FROM sold_log UNION ALL SELECT * FROM command_log)),
+firsts AS (
+  SELECT topic, "partition", "key", "value", "timestamp", min("offset") AS first_offset,
+         count(*) AS copies
+  FROM records GROUP BY topic, "partition", "key", "value", "timestamp")
+SELECT r.topic, r."partition", r."offset", r."timestamp" AS ts, f.first_offset
+FROM records r JOIN firsts f
+  ON r.topic = f.topic AND r."partition" = f."partition" AND r."timestamp" = f."timestamp"
+ AND r."key" IS NOT DISTINCT FROM f."key" AND r."value" IS NOT DISTINCT FROM f."value"
+WHERE f.copies > 1 AND r."offset" > f.first_offset
+"""
+
+
 def producer_retries(records: DataFrame) -> DataFrame:
     """Records that repeat an earlier record of their partition: a producer retry.
 

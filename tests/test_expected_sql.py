@@ -7,7 +7,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerline.operators.quality import LATE_RECORDS_SQL
+from ledgerline.operators.quality import LATE_RECORDS_SQL, PRODUCER_RETRIES_SQL
 from ledgerline.plans import queries as Q
 from ledgerline.sources.topics import COMPACT_BOUGHT_LOG_SQL
 
@@ -39,3 +39,14 @@ def test_compaction(spark, data_root, name, scratch_dir):
             for k, v, t, p, o, ts, tt in _duck(folder, COMPACT_BOUGHT_LOG_SQL)]
     norm = lambda r: tuple(bytes(x) if isinstance(x, (bytes, bytearray)) else x for x in r)
     assert Counter(map(norm, got)) == Counter(map(norm, want))
+
+
+@pytest.mark.parametrize("name", ["odd", "sf0.01"])
+def test_producer_retries(spark, data_root, name):
+    folder = os.path.join(data_root, name)
+    got = Q.producer_retries(spark, folder).select(
+        "topic", "partition", "offset", F.unix_micros("ts"), "first_offset").collect()
+    want = [(t, p, o, int(ts.timestamp() * 1_000_000), first)
+            for t, p, o, ts, first in _duck(folder, PRODUCER_RETRIES_SQL)]
+    assert Counter(map(tuple, got)) == Counter(want)
+    assert want
