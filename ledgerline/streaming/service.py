@@ -145,7 +145,13 @@ def emit_batch(batch: DataFrame, balances: DataFrame | None) -> tuple[DataFrame,
 
 
 def _table_engine(state_dir: str, opening: DataFrame | None, write_rows):
-    """foreachBatch function of the ``"tables"`` engine; ``write_rows`` publishes a batch."""
+    """foreachBatch function of the ``"tables"`` engine; ``write_rows`` publishes a batch.
+
+    The micro-batch is first written below the checkpoint and the scan runs
+    on that copy, so the stateful part of the stream's plan (deduplication)
+    runs exactly once per batch; the copy is removed once the batch's
+    outputs and balances are written.
+    """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -153,20 +159,23 @@ def _table_engine(state_dir: str, opening: DataFrame | None, write_rows):
         balances = spark.read.parquet(previous) if previous else (
             opening.select("ticker", F.coalesce("balance", F.lit(0)).cast("bigint").alias("balance"))
             if opening is not None else None)
-        # Materialize the micro-batch once: its plan holds the stateful
-        # deduplication, which must run in one job, not once per use.
-        batch.persist()
-        batch.count()
-        try:
-            emitted, after = emit_batch(batch, balances)
-            write_rows(emitted, batch_id)
-            after.write.mode("overwrite").parquet(os.path.join(state_dir, f"v={batch_id:012d}"))
-        finally:
-            batch.unpersist()
+        staged = os.path.join(state_dir, "input", f"batch={batch_id}")
+        batch.write.mode("overwrite").parquet(staged)
+        emitted, after = emit_batch(spark.read.parquet(staged), balances)
+        write_rows(emitted, batch_id)
+        after.write.mode("overwrite").parquet(os.path.join(state_dir, f"v={batch_id:012d}"))
+        _remove(spark, staged)
 
     return apply
 
 
+def _remove(spark: SparkSession, location: str) -> None:
+    """Delete a folder this module wrote in the same call."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(location)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def _write_outputs(out_dir: str):
     """foreachBatch writer: one folder per output and micro-batch, replaced on replay."""
 
