@@ -13,6 +13,8 @@ Subpackages:
 * ``operators``  DataFrame -> DataFrame steps: trades, balances, stored state.
 * ``plans``      whole jobs over a folder of tables, one per published query.
 * ``streaming``  the same service as checkpointed Structured Streaming jobs.
+
+``python -m ledgerline SOURCE`` runs the service continuously.
 """
 
 __version__ = "0.1.0"
