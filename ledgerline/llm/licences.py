@@ -32,24 +32,37 @@ COPYRIGHT_LINE = (r"(?im)^[^\p{L}\n(]*(?:copyright\s*(?:\(c\)|\x{A9}|[0-9]{4}|by
                   r"|^\W*all rights reserved\W*$")
 
 
-def canonical(text: Column) -> Column:
-    """Lower-case words of ``text`` between single blanks, spellings unified, copyright lines dropped."""
+def plain_words(text: Column) -> Column:
+    """Lower-case words of ``text`` between single blanks, copyright lines dropped."""
     # Only texts that hold such a line pay for the search of its bounds.
-    marked = F.lower(text).rlike(r"copyright|\(c\)|\x{A9}|all rights reserved")
+    marked = text.rlike(r"(?i)copyright|\(c\)|\x{A9}|all rights reserved")
     text = F.when(marked, F.regexp_replace(text, COPYRIGHT_LINE, " ")).otherwise(text)
-    words = F.concat(F.lit(" "), F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), F.lit(" "))
+    return F.concat(F.lit(" "), F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), F.lit(" "))
+
+
+def unified(words: Column) -> Column:
+    """``words`` with equivalent spellings replaced by one."""
     unify = words
-    for word, unified in EQUIVALENT_WORDS:
-        unify = F.replace(unify, F.lit(f" {word} "), F.lit(f" {unified} "))
+    for word, same in EQUIVALENT_WORDS:
+        unify = F.replace(unify, F.lit(f" {word} "), F.lit(f" {same} "))
     # One look for any of these spellings spares most texts the search for each.
     return F.when(words.rlike(f" (?:{'|'.join(word for word, _ in EQUIVALENT_WORDS)}) "), unify).otherwise(words)
 
 
+def digests(texts: Column) -> Column:
+    """Digests of the canonical forms of an array of texts.
+
+    Worked out inside ``transform``, where each step is evaluated once; as plain
+    columns the steps would be merged into one expression too large to compile.
+    """
+    return F.transform(F.transform(texts, plain_words), lambda words: F.sha2(unified(words), 256))
+
+
 def known_licences(spark: SparkSession, texts: list[tuple[str, str]] = LICENCE_TEXTS) -> DataFrame:
     """Digests of known licences: rows (digest, licence_id), one per distinct canonical text."""
     rows = spark.createDataFrame(texts, "licence_id string, text string")
-    return (rows.groupBy(F.sha2(canonical(F.col("text")), 256).alias("digest"))
-            .agg(F.min("licence_id").alias("licence_id")))
+    return (rows.select("licence_id", F.explode(digests(F.array("text"))).alias("digest"))
+            .groupBy("digest").agg(F.min("licence_id").alias("licence_id")))
 
 
 def scan_licences(documents: DataFrame, known: DataFrame | None = None) -> DataFrame:
@@ -66,11 +79,12 @@ def scan_licences(documents: DataFrame, known: DataFrame | None = None) -> DataF
     known = F.broadcast(known if known is not None else known_licences(documents.sparkSession))
     lines = F.split(F.col("text"), r"\R")
     paragraphs = F.filter(F.split(F.col("text"), r"\R[ \t]*\R\s*"), lambda part: part.rlike(r"\S\s*\R"))
-    parts = (documents.select("doc_id", F.explode(F.concat(
-        F.array(F.struct(F.lit(True).alias("whole"), F.col("text").alias("part"))),
-        F.transform(F.concat(lines, paragraphs), lambda part: F.struct(F.lit(False).alias("whole"), part.alias("part"))),
-    )).alias("p")).select("doc_id", "p.whole", "p.part"))
-    found = (parts.select("doc_id", "whole", F.sha2(canonical(F.col("part")), 256).alias("digest"))
+    whole = digests(F.array("text"))
+    parts = digests(F.concat(lines, paragraphs))
+    looked_up = documents.select("doc_id", F.explode(F.array(
+        F.struct(F.lit(True).alias("whole"), whole.alias("digests")),
+        F.struct(F.lit(False).alias("whole"), parts.alias("digests")))).alias("p"))
+    found = (looked_up.select("doc_id", "p.whole", F.explode("p.digests").alias("digest"))
              .join(known, "digest").groupBy("doc_id")
              .agg(F.min(F.when(F.col("whole"), F.col("licence_id"))).alias("licence_id"),
                   F.array_sort(F.collect_set(F.when(~F.col("whole"), F.col("licence_id")))).alias("notices"),

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import (byte_bpe, exact_dedup, languages, licences, packing, secrets, toxicity)
+from ledgerline.llm import (byte_bpe, exact_dedup, languages, licences, packing, repeats, secrets, toxicity)
 from ledgerline.llm.staging import bounded_sample, learning_fold
 
 # Labelled documents that a classifier is fitted on, at most.
@@ -97,3 +97,9 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return (languages.identify_languages(documents, model)
             .select("doc_id", (~learning_fold(F.col("doc_id"))).alias("held_out"), F.col("lang").alias("lang_pred"),
                     "score"))
+
+
+def without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document once each passage of 400 bytes that also stands elsewhere is gone."""
+    return (repeats.remove_repeats(table(spark, folder, "documents"), keep_first=False)
+            .select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"))
