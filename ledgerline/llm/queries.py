@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import (byte_bpe, exact_dedup, languages, licences, packing, repeats, secrets, toxicity)
+from ledgerline.llm import (byte_bpe, exact_dedup, languages, licences, ngram_join, packing, repeats, secrets, toxicity)
 from ledgerline.llm.staging import bounded_sample, learning_fold
 
 # Labelled documents that a classifier is fitted on, at most.
@@ -103,3 +103,8 @@ def without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document once each passage of 400 bytes that also stands elsewhere is gone."""
     return (repeats.remove_repeats(table(spark, folder, "documents"), keep_first=False)
             .select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents linked by a Jaccard similarity of 0.85 or more on 4-word shingles."""
+    return ngram_join.join_similar(table(spark, folder, "documents"), words=4, percent=85)
