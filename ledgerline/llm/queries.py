@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import (byte_bpe, exact_dedup, languages, licences, ngram_join, packing, repeats, secrets, toxicity)
+from ledgerline.llm import (byte_bpe, exact_dedup, languages, licences, ngram_join, packing, repeats, secrets, toxicity,
+                            vector_search)
 from ledgerline.llm.staging import bounded_sample, learning_fold
 
 # Labelled documents that a classifier is fitted on, at most.
@@ -108,3 +109,13 @@ def without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of 0.85 or more on 4-word shingles."""
     return ngram_join.join_similar(table(spark, folder, "documents"), words=4, percent=85)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 highest inner products of every twentieth embedding with all others, in steps of 1/64."""
+    embeddings = table(spark, folder, "embeddings")
+    value = F.col("embedding")
+    finite = ~F.exists(value, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
+    steps = F.transform(value, lambda x: F.floor(x.cast("double") * 64))
+    return vector_search.top_inner_products(
+        embeddings.select("vec_id", F.when(finite, steps).alias("vector")), F.col("vec_id") % 20 == 0)

@@ -20,7 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.staging import stage
@@ -136,15 +136,12 @@ class ToxicityModel:
         features[:, 1] = np.log1p(np.bincount(owner, margins > 0, len(features)))
         return features
 
-    def scores(self, features: np.ndarray) -> np.ndarray:
-        """Probability of being toxic from document features."""
-        return 1 / (1 + np.exp(-np.clip(features @ self.calibration[:-1] + self.calibration[-1], -30, 30)))
-
 
 def _feature_frame(documents: DataFrame, model: ToxicityModel, columns: list[str]) -> DataFrame:
-    """``columns`` of the documents with the features of their texts."""
+    """The features of every text, and ``columns`` of its document as c0, c1 and so on, whatever their names."""
     ship_package(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast(model)
+    names = [f"c{i}" for i in range(len(columns))]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -152,10 +149,11 @@ def _feature_frame(documents: DataFrame, model: ToxicityModel, columns: list[str
                      for _, _, data, offsets in text_blocks(batch.column(0), BLOCK_BYTES, b"\n")]
             features = np.concatenate([*parts, np.zeros((0, 2))])
             yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(features[:, 0]), pa.array(features[:, 1])],
-                                             [*columns, "worst", "many"])
+                                             [*names, "worst", "many"])
 
-    schema = ", ".join(f"`{c}` {documents.schema[c].dataType.simpleString()}" for c in columns)
-    return documents.select(F.col("text").alias("_text"), *columns).mapInArrow(run, f"{schema}, worst double, many double")
+    rows = documents.select(F.col("text").alias("text"), *[F.col(f"`{c}`").alias(n) for c, n in zip(columns, names)])
+    schema = ", ".join(f"{n} {rows.schema[n].dataType.simpleString()}" for n in names)
+    return rows.mapInArrow(run, f"{schema}, worst double, many double")
 
 
 def _train_table(suspects: dict[str, float], harmless: list[str], landmarks: int) -> tuple[np.ndarray, float] | None:
@@ -229,11 +227,11 @@ def fit_toxicity(samples: DataFrame, landmarks: int = 200, positives: int = 2000
         model = ToxicityModel(*trained, np.array([1.0, 0.0, 0.0]))
         if left > 1:
             # The strings of clean documents that it takes for the worst join the harmless ones.
-            worst = _feature_frame(clean, model, ["text"]).orderBy(F.desc("worst"), "text").limit(negatives)
-            harmless = [*dict.fromkeys([*harmless, *(r.text for r in worst.collect())])]
+            worst = _feature_frame(clean, model, ["text"]).orderBy(F.desc("worst"), "c0").limit(negatives)
+            harmless = [*dict.fromkeys([*harmless, *(r.c0 for r in worst.collect())])]
 
     seen = _feature_frame(rows, model, ["toxic"]).collect()
-    model.calibration = fit_logistic(np.array([[r.worst, r.many] for r in seen]), np.array([r.toxic for r in seen], float))
+    model.calibration = fit_logistic(np.array([[r.worst, r.many] for r in seen]), np.array([r.c0 for r in seen], float))
     return model
 
 
@@ -249,14 +247,23 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-2, rounds: int
     return w
 
 
-def score_toxicity(documents: DataFrame, model: ToxicityModel, columns: list[str] | None = None) -> DataFrame:
-    """``columns`` (default ``doc_id``) of every document and its ``toxicity``, from 0 to 1.
+def _probability(model: ToxicityModel) -> Column:
+    """The probability of being toxic, from the features of a text."""
+    worst, many, bias = model.calibration.tolist()
+    return 1 / (1 + F.exp(-(F.col("worst") * worst + F.col("many") * many + bias)))
+
+
+def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
+    """Rows (doc_id, toxicity), from 0 to 1, for every document.
 
     The whole text is read.  Null and empty texts get the score of a text
-    without any suspicious string.
+    without any suspicious string; repeated rows are scored each.
     """
-    columns = columns or ["doc_id"]
-    weights = model.calibration.tolist()
-    logit = F.col("worst") * weights[0] + F.col("many") * weights[1] + F.lit(weights[2])
-    return (_feature_frame(documents, model, columns)
-            .select(*[F.col(f"`{c}`") for c in columns], (1 / (1 + F.exp(-logit))).alias("toxicity")))
+    return (_feature_frame(documents, model, ["doc_id"])
+            .select(F.col("c0").alias("doc_id"), _probability(model).alias("toxicity")))
+
+
+def without_toxic(documents: DataFrame, model: ToxicityModel, limit: float = 0.5) -> DataFrame:
+    """The documents, with all their columns, whose toxicity is below ``limit``."""
+    kept = _feature_frame(documents, model, documents.columns).where(_probability(model) < limit)
+    return kept.select(*[F.col(f"c{i}").alias(name) for i, name in enumerate(documents.columns)])
