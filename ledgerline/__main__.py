@@ -13,10 +13,12 @@ available input and exits) tune the run.
 
 from __future__ import annotations
 
+import os
 import signal
 import sys
 
-from ledgerline.session import build_session, work_path
+from ledgerline.plans.tables import output_folder
+from ledgerline.session import build_session
 from ledgerline.streaming.service import run_service
 
 _KAFKA = "kafka://"
@@ -32,9 +34,10 @@ def main(argv: list[str] | None = None) -> int:
     fmt, location = ("kafka", source[len(_KAFKA):]) if source.startswith(_KAFKA) else ("parquet", source)
     trigger = spark.conf.get("spark.ledgerline.trigger", "10 seconds")
     drain = spark.conf.get("spark.ledgerline.availableNow", "false").lower() == "true"
-    query = run_service(spark, location, work_path(spark, "service", "topics"),
-                        work_path(spark, "service", "checkpoint"), fmt=fmt, available_now=drain,
-                        trigger_seconds=int(trigger.split()[0]))
+    # Each source has its own outputs and checkpoint, wherever the command is started from.
+    home = output_folder(spark, "service", source)
+    query = run_service(spark, location, os.path.join(home, "topics"), os.path.join(home, "checkpoint"), fmt=fmt,
+                        available_now=drain, trigger=trigger)
     try:
         signal.signal(signal.SIGTERM, lambda *_: query.stop())
     except ValueError:

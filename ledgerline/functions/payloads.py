@@ -68,6 +68,21 @@ def _field(fields: Column, name: str) -> Column:
     return F.try_element_at(fields, F.lit(name))
 
 
+# The first JSON object of a readable payload: its strings hold no braces where a field is a number.
+_FIRST_OBJECT = r"^\s*(\{[^{}]*(?:\{[^{}]*\}[^{}]*)?\})"
+
+
+def _number_text(text: Column, *names: str) -> Column:
+    """The characters of the last number that one of the fields ``names`` holds, null if there is none.
+
+    A parsed number has lost how it was written (``1.50``, ``1e3``) and, with an
+    exponent or many digits, its exact value.
+    """
+    pattern = rf'"(?:{"|".join(names)})"\s*:\s*(-?[0-9][0-9.eE+-]*)'
+    found = F.regexp_extract_all(F.regexp_extract(text, _FIRST_OBJECT, 1), F.lit(pattern), F.lit(1))
+    return F.try_element_at(found, F.lit(-1))
+
+
 class _Stages:
     """Builds a decoding as a chain of projections over a frame.
 
@@ -102,7 +117,8 @@ class _Stages:
         return self.df.select(*keep, F.inline(F.array(F.struct(result.alias(out)))))
 
 
-def _ticker_steps(st: _Stages, ticker_v: Column, kind: Column | None = None) -> tuple[Column, Column]:
+def _ticker_steps(st: _Stages, ticker_v: Column, payload: Column,
+                  kind: Column | None = None) -> tuple[Column, Column]:
     """(ok, ticker) for the variant held by a ``ticker`` field.
 
     Missing or null gives a null ticker; a string is kept exactly; a number or
@@ -114,11 +130,12 @@ def _ticker_steps(st: _Stages, ticker_v: Column, kind: Column | None = None) ->
     ok = ticker_v.isNull() | ~(kind.startswith("OBJECT") | kind.startswith("ARRAY"))
     ticker = (F.when(ticker_v.isNull() | (kind == "VOID"), F.lit(None).cast("string"))
               .when(kind == "STRING", F.variant_get(ticker_v, "$", "string"))
+              .when(_is_number(kind), F.coalesce(_number_text(payload, "ticker"), F.to_json(ticker_v)))
               .otherwise(F.to_json(ticker_v)))
     return ok, ticker
 
 
-def _qty_steps(st: _Stages, qty_v: Column, **with_first: Column) -> tuple[Column, ...]:
+def _qty_steps(st: _Stages, qty_v: Column, payload: Column, **with_first: Column) -> tuple[Column, ...]:
     """(ok, has_qty, qty) for the variant held by a ``qty`` field.
 
     Missing or null: no quantity.  An object may only hold ``value``.  A bare
@@ -137,7 +154,9 @@ def _qty_steps(st: _Stages, qty_v: Column, **with_first: Column) -> tuple[Column
                             vlong=F.try_variant_get(value_v, "$", "bigint"))
     absent = value_v.isNull() | (vkind == "VOID")
     text = F.variant_get(value_v, "$", "string")
-    number = F.when(_is_number(vkind), as_long).when(
+    # Integers are exact as parsed; other numbers are read from their characters.
+    exact = _number_text(payload, "value", "qty").try_cast("decimal(38,18)").try_cast("bigint")
+    number = F.when(vkind == "BIGINT", as_long).when(_is_number(vkind), exact).when(
         (vkind == "STRING") & text.rlike(_INTEGER_TEXT), as_long)
     value_ok = absent | number.isNotNull()
     shape_ok = (qfields.isNotNull() & _only_keys(qfields, "value")) | _is_number(qkind)
@@ -162,8 +181,8 @@ def with_decoded_trade(df: DataFrame, value: str = "value", out: str = "decoded"
     (v,) = st.add(v=parse_payload(F.col(value)))
     (fields,) = st.add(fields=_object_fields(v))
     ticker_v, qty_v = st.add(tv=_field(fields, "ticker"), qv=_field(fields, "qty"))
-    qty_ok, has_qty, qty, ticker_kind = _qty_steps(st, qty_v, tkind=F.schema_of_variant(ticker_v))
-    ticker_ok, ticker = _ticker_steps(st, ticker_v, ticker_kind)
+    qty_ok, has_qty, qty, ticker_kind = _qty_steps(st, qty_v, text, tkind=F.schema_of_variant(ticker_v))
+    ticker_ok, ticker = _ticker_steps(st, ticker_v, text, ticker_kind)
     readable = F.coalesce(fields.isNotNull() & _only_keys(fields, "ticker", "qty")
                           & ticker_ok & qty_ok, F.lit(False))
     (readable,) = st.add(readable=readable)
@@ -194,7 +213,7 @@ def with_decoded_command(df: DataFrame, value: str = "value", out: str = "decode
     (v,) = st.add(v=parse_payload(F.col(value)))
     kind, fields = st.add(kind=F.schema_of_variant(v), fields=_object_fields(v))
     (ticker_v,) = st.add(tv=_field(fields, "ticker"))
-    ticker_ok, ticker = _ticker_steps(st, ticker_v)
+    ticker_ok, ticker = _ticker_steps(st, ticker_v, text)
     as_object = fields.isNotNull() & _only_keys(fields, "ticker") & ticker_ok
     as_string = v.isNotNull() & (kind == "STRING")
     readable = F.coalesce(as_object | as_string, F.lit(False))
@@ -214,7 +233,7 @@ def with_decoded_quantity(df: DataFrame, value: str = "value", out: str = "decod
     """
     st = _Stages(df, "_dq_")
     (v,) = st.add(v=parse_payload(F.col(value)))
-    ok, has_qty, qty = _qty_steps(st, v)
+    ok, has_qty, qty = _qty_steps(st, v, F.col(value).cast("string"))
     readable = F.coalesce(v.isNotNull() & has_qty & ok, F.lit(False))
     (readable,) = st.add(readable=readable)
     return st.finish(out, F.struct(readable.alias("readable"), F.when(readable, qty).alias("value")))

@@ -5,9 +5,10 @@ Inputs are the frames of :mod:`ledgerline.operators.trades`: countable deltas
 and valid requests (``topic, partition, offset, ts, kind, ticker``).
 
 Tickers compare exactly and a null ticker is one instrument: grouping and the
-keyed scans treat null as an ordinary key.  Sums are exact 64-bit integers;
-under ANSI mode (Spark's default, set by the session helpers) a sum beyond
-64 bits stops the job instead of wrapping.
+keyed scans treat null as an ordinary key.  Balances are 64-bit integers, but
+quantities are added in a wider type: only a balance that is itself beyond 64
+bits stops the job (under ANSI mode, Spark's default, set by the session
+helpers), not a partial sum that depends on how the rows are spread.
 """
 
 from __future__ import annotations
@@ -24,6 +25,11 @@ from ledgerline.operators.trades import KIND_REQUEST
 DEFAULT_BUCKET_SECONDS = 60
 
 
+def wide(quantity: Column) -> Column:
+    """A quantity in a type whose sums do not overflow."""
+    return quantity.cast("decimal(38,0)")
+
+
 def event_order() -> list[Column]:
     """Event order: timestamp, then kind, then partition, then offset."""
     return [F.col("ts").asc_nulls_last(), F.col("kind").asc(), F.col("partition").asc(),
@@ -36,7 +42,7 @@ def wallet_balances(deltas: DataFrame) -> DataFrame:
     Zero and negative balances stay.  Partial aggregation runs map-side, so a
     hot instrument costs one row per map task in the shuffle.
     """
-    return deltas.groupBy("ticker").agg(F.sum("qty").cast("bigint").alias("balance"))
+    return deltas.groupBy("ticker").agg(F.sum(wide(F.col("qty"))).cast("bigint").alias("balance"))
 
 
 def wallet_changelog(deltas: DataFrame, *, opening: DataFrame | None = None,
@@ -48,7 +54,7 @@ def wallet_changelog(deltas: DataFrame, *, opening: DataFrame | None = None,
     with a saved balance.  Adds column ``balance`` to ``deltas``.  With
     ``dedupe``, repeated copies of a delta row count once.
     """
-    measures = [Measure("balance", F.col("qty"), initial="opening" if opening is not None else None)]
+    measures = [Measure("balance", wide(F.col("qty")), initial="opening" if opening is not None else None)]
     seeds = opening.select("ticker", F.coalesce("balance", F.lit(0)).alias("opening")) \
         if opening is not None else None
     out = running(deltas, ["ticker"], order or event_order(), time_bucket(F.col("ts"), bucket_seconds),
@@ -71,7 +77,7 @@ def positions_in_order(deltas: DataFrame, requests: DataFrame, opening: DataFram
     asks = requests.select("topic", "partition", "offset", "ts", "kind", "ticker",
                            F.lit(None).cast("bigint").alias("qty"), F.lit(0).alias("_is_delta"))
     both = trades.unionByName(asks)
-    measures = [Measure("balance", F.coalesce(F.col("qty"), F.lit(0)),
+    measures = [Measure("balance", wide(F.coalesce(F.col("qty"), F.lit(0))),
                         initial="opening" if opening is not None else None),
                 Measure("seen", F.col("_is_delta")),
                 Measure("opened", F.lit(0), op="max",
@@ -144,7 +150,7 @@ def end_of_day_wallet(deltas: DataFrame) -> DataFrame:
     aggregation); the running total then runs over that small table only.
     """
     daily = deltas.groupBy("ticker", F.to_date("ts").alias("day")).agg(
-        F.count(F.lit(1)).alias("deltas"), F.sum("qty").alias("day_change"))
+        F.count(F.lit(1)).alias("deltas"), F.sum(wide(F.col("qty"))).alias("day_change"))
     upto = Window.partitionBy("ticker").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     return daily.select("ticker", "day", "deltas", F.col("day_change").cast("bigint"),
                         F.sum("day_change").over(upto).cast("bigint").alias("closing"))
@@ -152,5 +158,5 @@ def end_of_day_wallet(deltas: DataFrame) -> DataFrame:
 
 def last_delta_time(deltas: DataFrame) -> DataFrame:
     """Per instrument: balance and the timestamp of its last delta in event order."""
-    return deltas.groupBy("ticker").agg(F.sum("qty").cast("bigint").alias("balance"),
+    return deltas.groupBy("ticker").agg(F.sum(wide(F.col("qty"))).cast("bigint").alias("balance"),
                                         F.max("ts").alias("ts"))

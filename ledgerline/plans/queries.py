@@ -25,6 +25,7 @@ from ledgerline.operators import store as S
 from ledgerline.operators import trades as T
 from ledgerline.plans.tables import Inputs, output_folder
 from ledgerline.sources import topics as TP
+from ledgerline.streaming.service import latest_table_version
 
 # Moment of the point-in-time wallet report: midnight UTC starting 2026-03-16.
 WALLET_AS_OF_MOMENT = dt.datetime(2026, 3, 16, 0, 0, 0, tzinfo=dt.timezone.utc)
@@ -76,8 +77,8 @@ def dedupe_topic_files(spark: SparkSession, folder: str, out_dir: str | None = N
                        export: str = "bought") -> DataFrame:
     """Compact a topic export so each record appears once; writes the compacted folder."""
     out = out_dir or output_folder(spark, "dedupe_topic_files", folder)
-    TP.write_topic(TP.compact_topic(Inputs(spark, folder).export(export)), out)
-    return TP.read_written_topic(spark, out)
+    version = TP.write_topic_version(TP.compact_topic(Inputs(spark, folder).export(export)), out)
+    return TP.read_written_topic(spark, version)
 
 
 # -- trades ----------------------------------------------------------------
@@ -173,13 +174,27 @@ def restore_wallet_state(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_wallet_into_store(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Saved balances plus the window's deltas; writes the stored wallet table."""
+    """Saved balances plus the window's deltas, upserted into the stored wallet table.
+
+    The table is written as a new version beside the last complete one, so a
+    failure loses nothing; instruments that only the table knows are kept.
+    Returns the balances of this run.
+    """
     ins = Inputs(spark, folder)
     merged = S.merge_wallet_into_store(S.restore_wallet_state(ins.export("store")),
                                        POS.wallet_balances(ins.deltas()))
     out = out_dir or output_folder(spark, "merge_wallet_into_store", folder)
-    merged.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    last = latest_table_version(spark, out)
+    version = int(last.rsplit("v=", 1)[1]) + 1 if last else 0
+    table = merged.withColumn("version", F.lit(version))
+    if last:
+        old = spark.read.schema(table.schema).parquet(last)
+        kept = old.withColumn("_k", F.struct("ticker")).join(
+            merged.select(F.struct("ticker").alias("_k")), "_k", "left_anti").select(*table.columns)
+        table = table.unionByName(kept)
+    path = os.path.join(out, f"v={version:012d}")
+    table.write.parquet(path)
+    return spark.read.schema(table.schema).parquet(path).where(F.col("version") == version).select(*merged.columns)
 
 
 def resume_wallet_changelog(spark: SparkSession, folder: str) -> DataFrame:
@@ -202,8 +217,7 @@ def save_wallet_state(spark: SparkSession, folder: str, out_dir: str | None = No
     """Write final balances as a compacted changelog a restart can restore."""
     state = POS.last_delta_time(Inputs(spark, folder).deltas())
     out = out_dir or output_folder(spark, "save_wallet_state", folder)
-    TP.write_topic(S.wallet_state_records(state), out)
-    written = TP.read_written_topic(spark, out)
+    written = TP.read_written_topic(spark, TP.write_topic_version(S.wallet_state_records(state), out))
     return written.select(F.col("key").cast("string").alias("key_json"),
                           F.col("value").cast("string").alias("value_json"),
                           F.col("timestamp").alias("ts"))
@@ -336,8 +350,9 @@ def ingest_trade_topics(spark: SparkSession, folder: str, out_dir: str | None =
         bad.write.mode("overwrite").parquet(os.path.join(out, "quarantine"))
     finally:
         records.unpersist()
-    typed = spark.read.parquet(os.path.join(out, "typed")).withColumn("status", F.lit("ok"))
-    quarantined = spark.read.parquet(os.path.join(out, "quarantine")).drop("value")
+    # With the schema given, a run without valid (or bad) records reads back as an empty table.
+    typed = spark.read.schema(ok.schema).parquet(os.path.join(out, "typed")).withColumn("status", F.lit("ok"))
+    quarantined = spark.read.schema(bad.schema).parquet(os.path.join(out, "quarantine")).drop("value")
     cols = ["topic", "partition", "offset", "ts", "kind", "status", "ticker", "has_qty", "qty"]
     return typed.select(*cols).unionByName(quarantined.select(*cols))
 

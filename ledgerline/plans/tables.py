@@ -79,5 +79,6 @@ def output_folder(spark: SparkSession, job: str, source: str) -> str:
     The same source always maps to the same folder, so a rerun replaces its
     own output rather than adding to it.
     """
-    tag = hashlib.sha1(os.path.abspath(source).encode("utf-8")).hexdigest()[:12]
+    name = source if "://" in source else os.path.abspath(source)
+    tag = hashlib.sha1(name.rstrip("/").encode("utf-8")).hexdigest()[:12]
     return work_path(spark, job, tag)

@@ -13,6 +13,8 @@ record twice (a batch delivered twice), so jobs work on distinct records.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (BinaryType, IntegerType, LongType, StringType, StructField,
@@ -42,50 +44,40 @@ TOPIC_PORTFOLIO = "topic-portfolio"
 TOPIC_WALLET_STORE = "wallet-store-changelog"
 
 
+def kafka_options(options: dict[str, str] | None, *, stream: bool) -> dict[str, str]:
+    """Client options with the defaults a complete read needs: both kinds of read start at the first offset."""
+    defaults = {"startingOffsets": "earliest"} if stream else {"startingOffsets": "earliest", "endingOffsets": "latest"}
+    return defaults | dict(options or {})
+
+
 def read_topic(spark: SparkSession, location: str, *, stream: bool = False, fmt: str = "parquet",
-               options: dict[str, str] | None = None) -> DataFrame:
+               options: dict[str, str] | None = None, partitions: int | None = None) -> DataFrame:
     """Read a topic as envelope rows, as a batch or as a stream.
 
     For ``fmt="kafka"`` ``location`` is the topic name and ``options`` carry
-    ``kafka.bootstrap.servers`` and the like; a batch read scans from the
-    earliest to the latest offset.  Otherwise ``location`` is a file or folder
-    of envelope rows in format ``fmt``.
+    ``kafka.bootstrap.servers`` and the like; reads start at the earliest
+    offset.  Otherwise ``location`` is a file or folder of envelope rows in
+    format ``fmt``.  ``partitions`` deals a batch read out to that many tasks
+    before decoding, for exports of a few large row groups; by default the
+    rows are decoded where they are read.
     """
     apply_required_conf(spark)
-    opts = dict(options or {})
     if fmt == "kafka":
-        reader = spark.readStream if stream else spark.read
-        reader = reader.format("kafka").option("subscribe", location)
-        if not stream:
-            opts.setdefault("startingOffsets", "earliest")
-            opts.setdefault("endingOffsets", "latest")
-        return reader.options(**opts).load().select(*ENVELOPE_COLUMNS)
+        reader = (spark.readStream if stream else spark.read).format("kafka").option("subscribe", location)
+        df = reader.options(**kafka_options(options, stream=stream)).load().select(*ENVELOPE_COLUMNS)
+        return df.repartition(partitions) if partitions and not stream else df
     reader = (spark.readStream if stream else spark.read).schema(ENVELOPE_SCHEMA)
-    if stream and not _is_dir(spark, location):
-        # A file stream watches a folder; a single-file export is watched by its name.
-        parent, name = location.rstrip("/").rsplit("/", 1)
-        opts.setdefault("pathGlobFilter", name)
-        location = parent
+    opts = dict(options or {})
+    if stream:
+        # A file counts whatever its age; Spark's default skips files older than a week.
+        opts.setdefault("maxFileAge", "36500d")
+        if not _is_dir(spark, location):
+            # A file stream watches a folder; a single-file export is watched by its name.
+            parent, name = location.rstrip("/").rsplit("/", 1)
+            opts.setdefault("pathGlobFilter", name)
+            location = parent
     df = reader.format(fmt).options(**opts).load(location).select(*ENVELOPE_COLUMNS)
-    return df if stream else spread_small_input(df)
-
-
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread a batch read that yields fewer splits than the cluster has cores.
-
-    Payload decoding is the costly per-row step and runs where the rows are
-    read.  An export of a few large row groups would decode in a few tasks,
-    so it is dealt round-robin over all cores first.  Reads of many files
-    (the normal case at scale) already have enough splits and are left alone,
-    so no shuffle is added there.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without direct access to the cluster (Spark Connect) keep the read as is.
-        return df
-    return df.repartition(cores) if splits < cores else df
+    return df.repartition(partitions) if partitions and not stream else df
 
 
 def _is_dir(spark: SparkSession, location: str) -> bool:
@@ -129,24 +121,36 @@ def envelope(key: Column, value: Column, topic: str, partition: Column, offset:
 
 def write_topic(records: DataFrame, location: str, *, fmt: str = "parquet",
                 options: dict[str, str] | None = None) -> None:
-    """Write envelope rows to a topic.
-
-    For Parquet folders the output is laid out by topic partition and written
-    with dynamic partition overwrite: each written topic partition is replaced
-    as a whole, so running a replay again on the same input adds no record,
-    and partitions the run does not touch are kept.  Rows are rebalanced on
-    the topic partition first, so each folder gets a few files of the
-    advisory size (adaptive execution splits a skewed partition) instead of
-    one small file per task.  For ``fmt="kafka"`` ``location`` is the topic
-    name; Kafka delivery is at least once.
+    """Append envelope rows to a topic.
+
+    A Parquet folder keeps everything written to it.  Records whose partition
+    and offset it already holds are left out, so writing the same records
+    again adds none.  Rows are rebalanced on the topic partition first, so
+    each partition gets a few files of the advisory size.  For ``fmt="kafka"``
+    ``location`` is the topic name; the broker places each record by its key,
+    and delivery is at least once.
     """
     if fmt == "kafka":
-        (records.select("key", "value", "partition").write.format("kafka")
+        (records.select("key", "value").write.format("kafka")
          .option("topic", location).options(**(options or {})).save())
         return
-    (records.select(*ENVELOPE_COLUMNS).hint("rebalance", "partition").write.format(fmt)
-     .option("partitionOverwriteMode", "dynamic").options(**(options or {}))
-     .partitionBy("partition").mode("overwrite").save(location))
+    new = records.select(*ENVELOPE_COLUMNS)
+    if _is_dir(records.sparkSession, location):
+        written = read_written_topic(records.sparkSession, location, fmt).select("partition", "offset")
+        new = new.join(written, ["partition", "offset"], "left_anti").select(*ENVELOPE_COLUMNS)
+    (new.hint("rebalance", "partition").write.format(fmt).options(**(options or {}))
+     .partitionBy("partition").mode("append").save(location))
+
+
+def write_topic_version(records: DataFrame, location: str) -> str:
+    """Write envelope rows as a new, complete version of a topic below ``location``; returns its folder.
+
+    For results that stand for the whole topic, such as a compacted export.
+    Earlier versions stay as they are.
+    """
+    version = f"{location.rstrip('/')}/version-{time.time_ns():020d}"
+    write_topic(records, version)
+    return version
 
 
 def read_written_topic(spark: SparkSession, location: str, fmt: str = "parquet") -> DataFrame:

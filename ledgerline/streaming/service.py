@@ -9,12 +9,12 @@ service does.  State never expires and no watermark drops late records.
 
 Two engines keep the balances:
 
-* ``"state_store"`` (default): a keyed stateful operator
+* ``"state_store"``: a keyed stateful operator
   (``applyInPandasWithState``, or ``transformWithStateInPandas`` when seeded
   with saved balances) holds one balance per instrument in Spark's state
   store and applies each instrument's rows in pandas.  Python runs once per
   instrument and micro-batch.
-* ``"tables"``: ``foreachBatch`` runs the batch scan of
+* ``"tables"`` (default): ``foreachBatch`` runs the batch scan of
   :mod:`ledgerline.operators.positions` over the micro-batch, seeded with the
   balances after the previous batch.  Balances are a table below the
   checkpoint, one version per batch id: batch N reads the newest version
@@ -197,7 +197,8 @@ def _write_outputs(out_dir: str):
 
 
 def _service_stream(spark: SparkSession, location: str, checkpoint: str, out_writer, *, fmt: str,
-                    options: dict | None, opening: DataFrame | None, dedupe: bool, engine: str):
+                    options: dict | None, opening: DataFrame | None, dedupe: bool, engine: str,
+                    negate_sales: bool = False):
     """A stream writer applying the service to the three inputs with ``engine``."""
     apply_required_conf(spark)
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
@@ -205,7 +206,7 @@ def _service_stream(spark: SparkSession, location: str, checkpoint: str, out_wri
     if fmt == "kafka":
         opts.setdefault("kafka.bootstrap.servers", location)
     purchases, sales, requests = _typed_streams(spark, location, fmt, opts, dedupe)
-    events = service_input(purchases, sales, requests)
+    events = service_input(purchases, sales, requests, negate_sales=negate_sales)
     if engine == "tables":
         apply = _table_engine(os.path.join(checkpoint, "balances"), opening, out_writer)
         return events.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
@@ -217,8 +218,8 @@ def _service_stream(spark: SparkSession, location: str, checkpoint: str, out_wri
 
 def run_service(spark: SparkSession, location: str, out_dir: str, checkpoint: str, *,
                 fmt: str = "parquet", options: dict | None = None, opening: DataFrame | None = None,
-                dedupe: bool = True, available_now: bool = True, trigger_seconds: int = 10,
-                engine: str = "state_store"):
+                dedupe: bool = True, available_now: bool = True, trigger: str = "10 seconds",
+                engine: str = "tables", negate_sales: bool = False):
     """Start the streaming service from the three input topics to three topic folders.
 
     ``location`` names the source: a folder of topic exports, or for
@@ -226,9 +227,10 @@ def run_service(spark: SparkSession, location: str, out_dir: str, checkpoint: st
     started query; with ``available_now`` it stops once the input is drained.
     """
     writer = _service_stream(spark, location, checkpoint, _write_outputs(out_dir), fmt=fmt,
-                             options=options, opening=opening, dedupe=dedupe, engine=engine)
+                             options=options, opening=opening, dedupe=dedupe, engine=engine,
+                             negate_sales=negate_sales)
     writer = writer.trigger(availableNow=True) if available_now else \
-        writer.trigger(processingTime=f"{trigger_seconds} seconds")
+        writer.trigger(processingTime=trigger)
     return writer.start()
 
 
@@ -253,7 +255,7 @@ def _emitted_writer(out_dir: str, outputs: tuple[str, ...]):
 def run_balances(spark: SparkSession, location: str, out_dir: str, checkpoint: str, *,
                  opening: DataFrame | None = None, fmt: str = "parquet", options: dict | None = None,
                  dedupe: bool = True, max_files_per_trigger: int | None = None,
-                 engine: str = "state_store"):
+                 engine: str = "tables"):
     """Keep balances over the three streams, writing the wallet and portfolio rows.
 
     Drains the available input and returns the finished query.
@@ -315,7 +317,7 @@ def run_wallet_table(spark: SparkSession, location: str, out_dir: str, checkpoin
         opts["maxFilesPerTrigger"] = str(max_files_per_trigger)
     purchases, sales, _ = _typed_streams(spark, location, fmt, opts, dedupe)
     deltas = T.countable_deltas(T.merge_deltas(T.bought_deltas(purchases), T.sold_deltas(sales)))
-    sums = deltas.groupBy("ticker").agg(F.sum("qty").cast("bigint").alias("balance"))
+    sums = POS.wallet_balances(deltas)
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
         session = changed.sparkSession

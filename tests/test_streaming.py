@@ -151,14 +151,15 @@ def test_resume_from_store_equals_batch(spark, sf_small, scratch_dir, engine):
 
 def test_command_line_service_drains_and_resumes(spark, sf_small, scratch_dir):
     from ledgerline.__main__ import main
-    from ledgerline.session import work_path
+    from ledgerline.plans.tables import output_folder
 
+    topics = os.path.join(output_folder(spark, "service", sf_small), "topics")
     spark.conf.set("spark.ledgerline.availableNow", "true")
     try:
         assert main([sf_small]) == 0
-        first = S.read_outputs(spark, work_path(spark, "service", "topics")).count()
+        first = S.read_outputs(spark, topics).count()
         assert main([sf_small]) == 0
-        again = S.read_outputs(spark, work_path(spark, "service", "topics")).count()
+        again = S.read_outputs(spark, topics).count()
     finally:
         spark.conf.unset("spark.ledgerline.availableNow")
     assert first == again == Q.position_keeping_job(spark, sf_small, os.path.join(scratch_dir, "b")).count()
