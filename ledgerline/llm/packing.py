@@ -17,6 +17,7 @@ piece finds its place from its number among the pieces of its length.
 from __future__ import annotations
 
 import re
+import unicodedata
 import zlib
 from collections.abc import Iterator
 from functools import cache
@@ -37,27 +38,62 @@ GROUP_BYTES = 8_000_000
 KEPT_WORDS = 200_000
 
 
+# Words of the code points below 0x180 (but two), which are composed already and have simple lower cases:
+# contractions, runs of letters, single digits and runs of signs are encoded apart.
+EARLY_WORD = re.compile(r"[!-~\x80-\u012f\u0131-\u017f]+")
+_LETTERS, _DIGITS = ("".join(re.escape(chr(code)) for code in range(0x180) if unicodedata.category(chr(code))[0] == kind)
+                     for kind in "LN")
+EARLY_PARTS = re.compile(f"'(?:s|t|re|ve|m|ll|d)|[{_LETTERS}]+|[{_DIGITS}]|[^{_LETTERS}{_DIGITS}]+")
+
+
+def byte_letters() -> list[str]:
+    """The visible character that byte-level vocabularies write for each byte."""
+    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = iter(range(0x100, 0x200))
+    return [chr(byte if byte in visible else next(others)) for byte in range(256)]
+
+
 class WordTokenizer:
-    """Token ids of texts, each distinct word encoded once."""
+    """Token ids of texts, each distinct word encoded once.
+
+    The library spends most of its time on normalising and splitting; for
+    words of early code points both are done here, and only its model runs.
+    """
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.model = self.tokenizer.model
+        self.letters = byte_letters()
         self.words: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {}
+
+    def encode_part(self, part: str) -> bytes:
+        """Ids of a lower-case part of a word."""
+        ids = self.parts.get(part)
+        if ids is None:
+            written = part if part.isascii() else "".join([self.letters[byte] for byte in part.encode("utf-8")])
+            ids = b"".join([token.id.to_bytes(4, "little") for token in self.model.tokenize(written)])
+            self.parts[part] = ids
+        return ids
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         if len(self.words) > KEPT_WORDS:
-            self.words = {}
-        known = self.words
-        new = list({word for text in texts for word in WORD.findall(text)} - known.keys())
-        for at in range(0, len(new), 10_000):
-            part = new[at:at + 10_000]
-            for word, encoding in zip(part, self.tokenizer.encode_batch(part, add_special_tokens=False)):
-                known[word] = np.array(encoding.ids, "<u4").tobytes()
-        return [b"".join([known[word] for word in WORD.findall(text)]) for text in texts]
+            self.words, self.parts = {}, {}
+        known, rest = self.words, []
+        split = [WORD.findall(text) for text in texts]
+        for word in set().union(*split) - known.keys():
+            if EARLY_WORD.fullmatch(word):
+                parts = EARLY_PARTS.findall(word.lower())
+                known[word] = b"".join([self.encode_part(part) for part in parts])
+            else:
+                rest.append(word)
+        for word, encoding in zip(rest, self.tokenizer.encode_batch(rest, add_special_tokens=False)):
+            known[word] = np.array(encoding.ids, "<u4").tobytes()
+        return [b"".join([known[word] for word in words]) for words in split]
 
 
 @cache
