@@ -180,8 +180,9 @@ def join_similar(documents: DataFrame, words: int = 5, percent: int = 80) -> Dat
     # Of two documents outside the main component, each pair is met once.
     across = others.join(everyone, "shingle").where(
         (F.col("component_a") != F.col("component")) & ((F.col("component") == F.col("main")) | (F.col("a") < F.col("b"))))
-    second = candidates(across).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    second = stage(second.join(first, ["a", "b"], "left_anti"), "candidates")
+    # The main component differs from shingle to shingle, so pairs are put in one order before they are counted.
+    across = across.withColumns({"a": F.least("a", "b"), "b": F.greatest("a", "b")})
+    second = stage(candidates(across).join(first, ["a", "b"], "left_anti"), "candidates")
     links = links.union(verified(docs, second, words, percent))
 
     ids = connected_components(links)

@@ -61,6 +61,22 @@ def test_similar_documents(make_documents, odd_documents, no_documents):
     assert ngram_join.join_similar(no_documents).count() == 0
 
 
+def test_groups_linked_by_one_pair(make_documents):
+    """Two groups of near copies whose first documents alone are similar enough to link the groups."""
+    texts = []
+    for g in range(6):
+        common, left, right = ([f"{kind}{g}x{i}" for i in range(n)] for kind, n in (("c", 24), ("l", 3), ("r", 3)))
+        # Every other document lacks one common word, so either group holds some of these words more often.
+        texts += [" ".join(common + left)] + [" ".join(common[:i] + common[i + 1:] + left) for i in range(12)]
+        texts += [" ".join(common + right)] + [" ".join(common[:i] + common[i + 1:] + right) for i in range(12, 24)]
+    sets = [shingles(text, 1) for text in texts]
+    similar = [(a, b) for a, b in itertools.combinations(range(len(texts)), 2)
+               if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    assert [(a, b) for a, b in similar if a % 26 < 13 <= b % 26] == [(26 * g, 26 * g + 13) for g in range(6)]
+    got = {r.doc_id: r.component_id for r in ngram_join.join_similar(make_documents(*texts), 1, 80).collect()}
+    assert got == {i: i - i % 26 for i in range(len(texts))}
+
+
 def covered(texts, length, keep_first):
     seen = {}
     data = [(text or "").encode() for text in texts]
