@@ -1,4 +1,11 @@
-"""Texts of common short licences and the notices that stand for longer ones."""
+"""Texts of common licences, and the notices that stand for them.
+
+Short licences stand here; the long ones are files in ``licence_files``, named by their ids.
+A number after the id tells apart the editions of a licence whose wording differs in details.
+"""
+
+import re
+from importlib.resources import files
 
 MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction, including without
@@ -83,7 +90,27 @@ NOTICES = [
 OPENINGS = ["Licensed under", "This work is licensed under", "This file is licensed under",
             "This project is licensed under", "This software is licensed under"]
 
-LICENCE_TEXTS = [
+# Addresses that the Free Software Foundation's licences were printed with over the years.
+FSF_ADDRESS = re.compile(r"51 Franklin St(?:reet)?, Fifth Floor,\s+Boston,? MA\s+02110-1301,?\s+USA")
+FSF_ADDRESSES = ["51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA",
+                 "51 Franklin St, Fifth Floor, Boston, MA 02110-1301 USA",
+                 "59 Temple Place, Suite 330, Boston, MA 02111-1307 USA", "675 Mass Ave, Cambridge, MA 02139, USA"]
+TERMS_END = "END OF TERMS AND CONDITIONS"
+
+
+def printed_forms(text: str) -> set[str]:
+    """A long licence as it is found in use: with or without its appendix, and with any of the addresses."""
+    # The appendix of the Apache licence has a copyright line to fill in.
+    forms = {text, text.replace("Copyright [yyyy] [name of copyright owner]", "")}
+    terms, end, _ = text.partition(TERMS_END)
+    forms |= {terms, terms + end}
+    return forms | {FSF_ADDRESS.sub(address, form) for form in forms for address in FSF_ADDRESSES}
+
+
+LONG_TEXTS = [(re.sub(r"(_\d+)?\.txt$", "", file.name), form) for file in files(__package__).joinpath("licence_files").iterdir()
+              for form in sorted(printed_forms(file.read_text("utf-8")))]
+
+LICENCE_TEXTS = LONG_TEXTS + [
     ("MIT", MIT), ("MIT", "MIT License\n\n" + MIT), ("MIT", "The MIT License (MIT)\n\n" + MIT),
     ("ISC", ISC), ("ISC", "ISC License\n\n" + ISC),
     ("BSD-2-Clause", BSD_TERMS + BSD_DISCLAIMER), ("BSD-2-Clause", "BSD 2-Clause License\n\n" + BSD_TERMS + BSD_DISCLAIMER),

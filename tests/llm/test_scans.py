@@ -1,6 +1,7 @@
 """Licences, secrets, languages, toxicity and vector search on small made-up rows."""
 
 import random
+from importlib.resources import files
 
 import numpy as np
 import pytest
@@ -23,6 +24,19 @@ def test_licences(make_documents, odd_documents, no_documents):
     assert licences.scan_licences(no_documents).count() == 0
 
 
+def test_long_licences(make_documents):
+    folder = files("ledgerline.llm") / "licence_files"
+    ids = sorted(file.name.removesuffix(".txt") for file in folder.iterdir() if "_" not in file.name)
+    assert {"Apache-2.0", "CC0-1.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "LGPL-3.0-only", "MPL-2.0"} <= set(ids)
+    texts = [(folder / f"{licence}.txt").read_text("utf-8") for licence in ids]
+    apache, gpl = texts[ids.index("Apache-2.0")], texts[ids.index("GPL-2.0-only")]
+    texts += [apache.replace("[yyyy] [name of copyright owner]", "2020 Somebody"), apache.partition("   APPENDIX")[0],
+              gpl.replace("51 Franklin Street, Fifth Floor, Boston, MA 02110-1301", "59 Temple Place, Suite 330, Boston, MA 02111-1307"),
+              gpl[:5000]]
+    got = {r.doc_id: r.licence_id for r in licences.scan_licences(make_documents(*texts)).collect()}
+    assert [got[i] for i in range(len(texts))] == ids + ["Apache-2.0", "Apache-2.0", "GPL-2.0-only", None]
+
+
 def test_secrets(spark, make_documents, odd_documents, no_documents):
     rng = random.Random(4)  # credentials made up for the test
     letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
