@@ -31,6 +31,7 @@ HEX = re.compile(r"[0-9a-f]{16,}")
 # What can be a secret by itself: a run of the characters that encodings of random bytes use.
 TOKEN_CHARS = 20
 TOKEN = re.compile(rf"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{{{TOKEN_CHARS},}}")
+PART = re.compile(rf"[A-Za-z0-9+_-]{{{TOKEN_CHARS},}}")
 # Words and identifiers that look like tokens but are prose or code.
 IDENTIFIER = r"[A-Za-z][A-Za-z0-9_-]{7,}"
 
@@ -86,6 +87,15 @@ def labelled_tokens(documents: DataFrame) -> DataFrame:
             .select("s.secret", F.explode("s.tokens").alias("token")))
 
 
+def random_parts(text: str, start: int, end: int, model: RandomStrings) -> list[tuple[int, int]]:
+    """Random strings in a stretch of a token: all of it, or else those of its parts between ``/`` and ``=``."""
+    if end - start < TOKEN_CHARS:
+        return []
+    if model.is_random(text[start:end]):
+        return [(start, end)]
+    return [m.span() for m in PART.finditer(text, start, end) if model.is_random(m[0])]
+
+
 def find_spans(text: str, model: RandomStrings | None) -> list[tuple[int, int, int]]:
     """Spans (start, kind, end) of secrets in a text, in order; ``kind`` indexes ``KINDS``."""
     spans = []
@@ -95,10 +105,12 @@ def find_spans(text: str, model: RandomStrings | None) -> list[tuple[int, int, i
         spans += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
     spans += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
     if model:
-        taken = list(spans)
+        taken = sorted((start, end) for start, _, end in spans)
         for m in TOKEN.finditer(text):
-            if not any(start < m.end() and m.start() < end for start, _, end in taken) and model.is_random(m[0]):
-                spans.append((m.start(), 3, m.end()))
+            at = m.start()
+            for start, end in [*(span for span in taken if span[0] < m.end() and m.start() < span[1]), (m.end(), m.end())]:
+                spans += [(first, 3, last) for first, last in random_parts(text, at, start, model)]
+                at = max(at, end)
     return sorted(spans)
 
 
@@ -107,7 +119,8 @@ def scan_secrets(documents: DataFrame, model: RandomStrings | None) -> DataFrame
 
     Returns ``doc_id, spans``, an array of (kind, start, end) by start and
     kind, counted in code points with the end exclusive.  Null and empty texts
-    have none.  A token that overlaps a pattern's span is not reported again.
+    have none.  Of a token that overlaps a pattern's span, only the rest can be
+    reported as random.
     """
     ship_package(documents.sparkSession)
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))

@@ -48,6 +48,10 @@ def test_secrets(spark, make_documents, odd_documents, no_documents):
     text = f"é API_KEY: 'abcdefghijkl' AKIA{'Q' * 14} {made_up[0]} {names[0]} password: token: abcdefghijklmn"
     spans = [(secrets.KINDS[kind], text[start:end]) for start, kind, end in secrets.find_spans(text, model)]
     assert spans == [("assign", "API_KEY: 'abcdefghijkl"), ("access", "AKIA" + "Q" * 14), ("random", made_up[0])]
+    key, hexes = "AKIA" + "Q" * 16, "0123456789abcdef"
+    joined = f"{key}/{made_up[0]} /hooks/{hexes}/{made_up[0]} {names[0]}/{names[0]}={made_up[0]}"
+    assert [joined[start:end] for start, _, end in secrets.find_spans(joined, model)] == [
+        key, "/" + made_up[0], hexes, "/" + made_up[0], made_up[0]]
     clean = secrets.redact_secrets(make_documents(text, None), model).orderBy("doc_id").collect()
     assert clean[0].text.startswith("é [secret]' [secret] [secret] " + names[0]) and clean[1].text is None
     assert secrets.scan_secrets(odd_documents, model).where("size(spans) = 0").count() >= len(ODD) - 2
