@@ -68,8 +68,9 @@ def _field(fields: Column, name: str) -> Column:
     return F.try_element_at(fields, F.lit(name))
 
 
-# The first JSON object of a readable payload: its strings hold no braces where a field is a number.
-_FIRST_OBJECT = r"^\s*(\{[^{}]*(?:\{[^{}]*\}[^{}]*)?\})"
+# The first JSON object of a readable payload; strings are skipped as units, as they may hold braces.
+_NO_BRACES = r'(?:[^{}"]|"(?:[^"\\]|\\.)*+")*+'
+_FIRST_OBJECT = rf"^\s*(\{{{_NO_BRACES}(?:\{{{_NO_BRACES}\}}{_NO_BRACES})?\}})"
 
 
 def _number_text(text: Column, *names: str) -> Column:

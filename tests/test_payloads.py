@@ -11,6 +11,8 @@ from tests import payload_model as M
 # Hand-made payloads covering each rule, including broken ones made up for the test.
 TRADE_CASES = [
     (b'{"ticker":"a","qty":{"value":10}}', (True, "a", True, 10)),
+    (b'{"ticker":"A{B","qty":{"value":7.9}}', (True, "A{B", True, 7)),
+    (b'{"qty":{"value":1e3},"ticker":"}\\"{"}', (True, '}"{', True, 1000)),
     (None, (False, None, False, None)),
     (b"", (False, None, False, None)),
     (b"nope", (False, None, False, None)),
