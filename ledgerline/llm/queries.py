@@ -8,17 +8,19 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import (byte_bpe, exact_dedup, languages, licences, ngram_join, packing, repeats, secrets, toxicity,
-                            vector_search)
+from ledgerline.llm import (byte_bpe, exact_dedup, languages, licences, ngram_join, packing, repeated_windows, repeats,
+                            secrets, token_alignment, toxicity, vector_search, whitening)
 from ledgerline.llm.staging import bounded_sample, learning_fold
 
 # Labelled documents that a classifier is fitted on, at most.
 TRAINING_ROWS = 20_000
 BYTE_BPE_RANKS = "byte_bpe_multi_50k.tiktoken"
 WORD_BPE = "word_bpe_49k.json"
+BYTE_BPE = "byte_bpe_50k.json"
+PIECE_BPE = "piece_bpe_32k.model"
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -111,11 +113,40 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     return ngram_join.join_similar(table(spark, folder, "documents"), words=4, percent=85)
 
 
+def steps(vector: str) -> Column:
+    """A vector in whole steps of 1/64; null if it holds a null or an infinite component."""
+    finite = ~F.exists(vector, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
+    return F.when(finite, F.transform(vector, lambda x: F.floor(x.cast("double") * 64)))
+
+
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 highest inner products of every twentieth embedding with all others, in steps of 1/64."""
     embeddings = table(spark, folder, "embeddings")
-    value = F.col("embedding")
-    finite = ~F.exists(value, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
-    steps = F.transform(value, lambda x: F.floor(x.cast("double") * 64))
     return vector_search.top_inner_products(
-        embeddings.select("vec_id", F.when(finite, steps).alias("vector")), F.col("vec_id") % 20 == 0)
+        embeddings.select("vec_id", steps("embedding").alias("vector")), F.col("vec_id") % 20 == 0)
+
+
+def without_earlier_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document once passages of 13 words that an earlier document holds are gone."""
+    return (repeated_windows.remove_earlier_windows(table(spark, folder, "documents"), length=13)
+            .select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256")))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary line up in every document."""
+    first, second = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in (BYTE_BPE, PIECE_BPE))
+    return (token_alignment.align_tokens(table(spark, folder, "documents"), first, second)
+            .withColumnRenamed("groups", "groups_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 32 whitened components of every embedding, one per row."""
+    # Whole steps of 1/64, moved to positive numbers.
+    vectors = table(spark, folder, "embeddings").select("vec_id", F.transform(steps("embedding"), lambda x: x + 1_000_000).alias("vector"))
+    model = whitening.fit_whitening(vectors, components=32)
+    explained = [float(x) / model.total_variance for x in model.variances] if model else []
+    return (whitening.whiten_vectors(vectors, model, "vec_id")
+            .select("vec_id", F.col("deviation").cast("long").alias("deviation"), F.posexplode("whitened").alias("at", "whitened"))
+            .select("vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n if model else 0).cast("long").alias("n"), "deviation",
+                    "whitened", F.element_at(F.lit(explained).cast("array<double>"), F.col("at") + 1).alias("explained"),
+                    F.lit(model.identity_error if model else 0.0).alias("identity_error")))
