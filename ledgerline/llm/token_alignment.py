@@ -14,6 +14,8 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
@@ -32,6 +34,9 @@ from ledgerline.session import ship_package
 
 # Pairs that are looked up in a broadcast table, at most; the others are joined.
 FREQUENT_PAIRS = 500_000
+# Distinct words that a worker remembers the tokens of.
+KEPT_WORDS = 300_000
+WORD_START = re.compile(r"(?<=\S)(?= )")
 
 
 class TokenizerPair:
@@ -54,6 +59,8 @@ class TokenizerPair:
         ids = sorted(range(len(self.second_bytes)), key=lambda i: (not self.second.is_byte(i), -i))
         equal = {self.second_bytes[i]: i for i in ids}
         self.equal = np.array([equal.get(x, -1) if x else -1 for x in self.first_bytes], np.int64)
+        self.words_apart = not any(re.search("[^▁]▁", self.second.id_to_piece(i)) for i in range(len(self.second_bytes)))
+        self.known: dict[str, tuple[bytes, bytes] | None] = {}
         # How a token is written in a list of groups: followed by one of the same side, or by another.
         self.written = [f"{i}{end}" for size, ends in ((len(self.first_bytes), ",|"), (len(self.second_bytes), ",;"))
                         for end in ends for i in range(size)]
@@ -64,23 +71,39 @@ class TokenizerPair:
             return bytes([int(piece[1:-1], 16)])
         return b"" if self.second.is_control(i) else piece.replace("▁", " ").encode("utf-8")
 
-    def encode(self, texts: list[str]) -> list[tuple[list[int], list[int]]]:
-        """Ids of either side for each text; none where a side does not spell a blank and the text."""
-        filled = [text for text in texts if text]
-        firsts = self.first.encode_batch_fast([" " + text for text in filled], add_special_tokens=False)
-        coded = iter(zip(filled, firsts, self.second.encode(filled, num_threads=1)))
+    def encode(self, texts: list[str]) -> list[tuple[bytes, bytes]]:
+        """Ids of either side for each text, as 32-bit integers; none where a side does not spell a blank and the text.
+
+        Neither side joins a word with a blank after it, so each distinct word
+        is encoded once, together with the blanks before it.
+        """
+        if len(self.known) > KEPT_WORDS:
+            self.known = {}
+        known = self.known
+        split = [WORD_START.split(" " + text) if text and self.words_apart else [] for text in texts]
+        new = [*set().union(*split) - known.keys()]
+        known.update(zip(new, self._encode_whole(new)))
         out = []
-        for text in texts:
-            pair = ([], [])
-            if text:
-                own, first, second = next(coded)
-                spelled = (" " + own).encode("utf-8")
-                if all(b"".join([table[i] for i in ids]) == spelled
-                       for table, ids in ((self.first_bytes, first.ids), (self.second_bytes, second))):
-                    pair = (first.ids, second)
-            out.append(pair)
+        for text, words in zip(texts, split):
+            pairs = [known[word] for word in words]
+            if None in pairs or text and not pairs:
+                # A word can have another spelling alone than in its text, such as a last blank.
+                pairs = self._encode_whole([" " + text])
+            out.append((b"", b"") if None in pairs else (b"".join([a for a, _ in pairs]), b"".join([b for _, b in pairs])))
         return out
 
+    def _encode_whole(self, texts: list[str]) -> list[tuple[bytes, bytes] | None]:
+        """Ids of either side for texts that begin with a blank; None where a side does not spell the text."""
+        firsts = self.first.encode_batch_fast(texts, add_special_tokens=False)
+        seconds = self.second.encode([text[1:] for text in texts], num_threads=1)
+        return [(array("i", first).tobytes(), array("i", second).tobytes())
+                if self._spells(self.first_bytes, first, text) and self._spells(self.second_bytes, second, text) else None
+                for text, first, second in zip(texts, [x.ids for x in firsts], seconds)]
+
+    @staticmethod
+    def _spells(table: list[bytes], ids: list[int], text: str) -> bool:
+        return b"".join([table[i] for i in ids]) == text.encode("utf-8")
+
 
 @cache
 def _pair(first: bytes, second: bytes) -> TokenizerPair:
@@ -107,11 +130,11 @@ class Groups:
     document: np.ndarray  # the document of each group
 
     @classmethod
-    def of(cls, pair: TokenizerPair, coded: list[tuple[list[int], list[int]]]) -> "Groups":
-        a, b = (np.fromiter((i for ids in coded for i in ids[side]), np.int64) for side in (0, 1))
+    def of(cls, pair: TokenizerPair, coded: list[tuple[bytes, bytes]]) -> "Groups":
+        a, b = (np.frombuffer(b"".join([ids[side] for ids in coded]), np.int32).astype(np.int64) for side in (0, 1))
         ends_a, ends_b = np.cumsum(pair.first_sizes[a]), np.cumsum(pair.second_sizes[b])
-        both = np.intersect1d(ends_a, ends_b)
-        owner = np.repeat(np.arange(len(coded)), [len(ids[0]) for ids in coded])
+        both = np.intersect1d(ends_a, ends_b, assume_unique=True)
+        owner = np.repeat(np.arange(len(coded)), [len(ids[0]) // 4 for ids in coded])
         group_a, group_b = np.searchsorted(both, ends_a), np.searchsorted(both, ends_b)
         document = np.zeros(len(both), np.int64)
         document[group_a] = owner
@@ -202,7 +225,7 @@ def align_tokens(documents: DataFrame, first: str, second: str) -> DataFrame:
                 texts = groups.written(pair, n)
                 columns = {
                     "row": pa.array(row + np.arange(n)), "doc_id": batch.column(0),
-                    "n_a": pa.array([len(x) for x, _ in coded], pa.int64()), "n_b": pa.array([len(x) for _, x in coded], pa.int64()),
+                    "n_a": pa.array([len(x) // 4 for x, _ in coded], pa.int64()), "n_b": pa.array([len(x) // 4 for _, x in coded], pa.int64()),
                     "n_groups": pa.array(np.bincount(groups.document, minlength=n)), "n_links": pa.array(links.astype(np.int64)),
                     "groups": pa.array([hashlib.sha256(x.encode()).hexdigest() if x else "" for x in texts], pa.string()),
                     "same": _lists(doc, a, n), "same_times": _lists(doc, times, n), "a": _lists(doc_o, a_o, n),
