@@ -30,6 +30,8 @@ from pyspark.sql import functions as F
 _NUMBER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 # A quantity written as text must hold a whole number, optionally signed.
 _INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
+# Text that stands for a missing quantity.
+_NULL_TEXT = r"^\s*(?:null)?\s*$"
 
 # Payloads in the producers' usual compact form, which decode without a JSON
 # parser: a ticker of printable ASCII with no quote or backslash (so no escapes
@@ -84,6 +86,25 @@ def _number_text(text: Column, *names: str) -> Column:
     return F.try_element_at(found, F.lit(-1))
 
 
+def _whole_part(number: Column) -> Column:
+    """The part of a JSON number before its fraction, from its characters; null beyond 64 bits.
+
+    Exact for any number of digits: the exponent moves the point within the
+    text, and what then stands behind the point is cut off.
+    """
+    shape = r"^-?([0-9]+)(?:\.([0-9]+))?(?:[eE]([+-]?[0-9]+))?$"
+    whole, fraction, exponent = (F.regexp_extract(number, shape, i) for i in (1, 2, 3))
+    digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
+    # An exponent beyond 64 bits moves the point out of any text.
+    shift = F.when(exponent == "", F.lit(0)).otherwise(F.coalesce(
+        exponent.try_cast("bigint"), F.when(exponent.startswith("-"), F.lit(-(1 << 40))).otherwise(F.lit(1 << 40))))
+    # Digits before the point: those written there and moved there, less the zeros in front.
+    places = F.length(digits) - F.length(fraction) + F.greatest(F.least(shift, F.lit(1 << 40)), F.lit(-(1 << 40)))
+    moved = F.rpad(digits, F.least(places, F.lit(20)).cast("int"), F.lit("0"))
+    return (F.when((digits == "") | (places <= 0), F.lit(0).cast("bigint"))
+            .when(places <= 19, F.concat(F.when(number.startswith("-"), F.lit("-")).otherwise(F.lit("")), moved).try_cast("bigint")))
+
+
 class _Stages:
     """Builds a decoding as a chain of projections over a frame.
 
@@ -141,9 +162,9 @@ def _qty_steps(st: _Stages, qty_v: Column, payload: Column, **with_first: Column
 
     Missing or null: no quantity.  An object may only hold ``value``.  A bare
     number stands for the value.  Anything else is not readable.  The value:
-    null stays null; integers are kept; a number with a fraction is
-    truncated toward zero; a string must hold an integer; results must fit
-    in 64 bits.  Columns in ``with_first`` are added in the first step and
+    null stays null, as do an empty string and the string ``null``; integers
+    are kept; a number with a fraction is truncated toward zero; any other
+    string must hold an integer; results must fit in 64 bits.  Columns in ``with_first`` are added in the first step and
     returned after the three results.
     """
     qkind, qfields, *extra = st.add(qkind=F.schema_of_variant(qty_v), qfields=_object_fields(qty_v),
@@ -153,10 +174,10 @@ def _qty_steps(st: _Stages, qty_v: Column, payload: Column, **with_first: Column
                         .when(_is_number(qkind), qty_v))
     vkind, as_long = st.add(vkind=F.schema_of_variant(value_v),
                             vlong=F.try_variant_get(value_v, "$", "bigint"))
-    absent = value_v.isNull() | (vkind == "VOID")
     text = F.variant_get(value_v, "$", "string")
+    absent = value_v.isNull() | (vkind == "VOID") | ((vkind == "STRING") & text.rlike(_NULL_TEXT))
     # Integers are exact as parsed; other numbers are read from their characters.
-    exact = _number_text(payload, "value", "qty").try_cast("decimal(38,18)").try_cast("bigint")
+    exact = _whole_part(_number_text(payload, "value", "qty"))
     number = F.when(vkind == "BIGINT", as_long).when(_is_number(vkind), exact).when(
         (vkind == "STRING") & text.rlike(_INTEGER_TEXT), as_long)
     value_ok = absent | number.isNotNull()

@@ -42,7 +42,12 @@ def wallet_balances(deltas: DataFrame) -> DataFrame:
     Zero and negative balances stay.  Partial aggregation runs map-side, so a
     hot instrument costs one row per map task in the shuffle.
     """
-    return deltas.groupBy("ticker").agg(F.sum(wide(F.col("qty"))).cast("bigint").alias("balance"))
+    return balance_changes(deltas).withColumn("balance", F.col("balance").cast("bigint"))
+
+
+def balance_changes(deltas: DataFrame) -> DataFrame:
+    """The sum of each instrument's countable deltas, in a type that holds it even where 64 bits do not."""
+    return deltas.groupBy("ticker").agg(F.sum(wide(F.col("qty"))).alias("balance"))
 
 
 def wallet_changelog(deltas: DataFrame, *, opening: DataFrame | None = None,

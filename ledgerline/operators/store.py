@@ -42,7 +42,8 @@ def merge_wallet_into_store(opening: DataFrame, balances: DataFrame) -> DataFram
     """Upsert the window's balance changes into saved balances.
 
     ``opening`` is :func:`restore_wallet_state`'s output, ``balances`` the
-    window's per-instrument sums (``ticker, balance``).  One row per
+    window's per-instrument sums (``ticker, balance``), in a wide type where
+    the sum alone could exceed 64 bits.  One row per
     instrument with either; ``opened`` tells it had a saved balance.  Both
     sides hold one row per instrument, so the outer join is not skewed.
     """
@@ -54,7 +55,7 @@ def merge_wallet_into_store(opening: DataFrame, balances: DataFrame) -> DataFram
     return both.select(
         F.when(F.col("_k").isNotNull(), F.col("_t1")).otherwise(F.col("_t2")).alias("ticker"),
         F.col("_k").isNotNull().alias("opened"),
-        (F.coalesce("_open", F.lit(0)) + F.coalesce("_moved", F.lit(0))).cast("bigint").alias("balance"))
+        (F.coalesce("_open", F.lit(0)).cast("decimal(38,0)") + F.coalesce("_moved", F.lit(0))).cast("bigint").alias("balance"))
 
 
 def wallet_state_records(state: DataFrame, *, partitions: int = 12) -> DataFrame:

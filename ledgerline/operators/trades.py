@@ -118,6 +118,8 @@ def countable_deltas(deltas: DataFrame, *, negate_sales: bool = False) -> DataFr
     """
     qty = F.col("qty")
     if negate_sales:
+        # The lowest quantity has no opposite in 64 bits.
+        qty = qty.cast("decimal(20,0)")
         qty = F.when(F.col("kind") == KIND_SALE, -qty).otherwise(qty)
     return deltas.where(F.col("qty").isNotNull()).select(*POSITION, "ticker", qty.alias("qty"))
 
@@ -156,3 +158,13 @@ def bad_record_reason(records: DataFrame) -> DataFrame:
               .when(trade & ~F.col("has_qty"), F.lit("no_qty"))
               .when(trade & F.col("qty").isNull(), F.lit("null_qty")))
     return records.withColumn("reason", reason)
+
+
+def is_fatal() -> Column:
+    """Whether a bad record (one with a ``reason``) is more than the service tolerates.
+
+    It skips purchases that do not read or lack ``qty``; any other bad record is
+    an error to it.  False for records that are not bad.
+    """
+    tolerated = (F.col("kind") == KIND_PURCHASE) & F.col("reason").isin("unreadable", "no_qty")
+    return F.col("reason").isNotNull() & ~F.coalesce(tolerated, F.lit(False))

@@ -25,7 +25,7 @@ from ledgerline.operators import store as S
 from ledgerline.operators import trades as T
 from ledgerline.plans.tables import Inputs, output_folder
 from ledgerline.sources import topics as TP
-from ledgerline.streaming.service import latest_table_version
+from ledgerline.sources.versions import newest_version, next_version
 
 # Moment of the point-in-time wallet report: midnight UTC starting 2026-03-16.
 WALLET_AS_OF_MOMENT = dt.datetime(2026, 3, 16, 0, 0, 0, tzinfo=dt.timezone.utc)
@@ -181,20 +181,17 @@ def merge_wallet_into_store(spark: SparkSession, folder: str, out_dir: str | Non
     Returns the balances of this run.
     """
     ins = Inputs(spark, folder)
-    merged = S.merge_wallet_into_store(S.restore_wallet_state(ins.export("store")),
-                                       POS.wallet_balances(ins.deltas()))
+    merged = S.merge_wallet_into_store(S.restore_wallet_state(ins.export("store")), POS.balance_changes(ins.deltas()))
     out = out_dir or output_folder(spark, "merge_wallet_into_store", folder)
-    last = latest_table_version(spark, out)
-    version = int(last.rsplit("v=", 1)[1]) + 1 if last else 0
-    table = merged.withColumn("version", F.lit(version))
+    table, last = merged.withColumn("updated", F.lit(True)), newest_version(spark, out)
     if last:
-        old = spark.read.schema(table.schema).parquet(last)
+        old = spark.read.schema(merged.schema).parquet(last)
         kept = old.withColumn("_k", F.struct("ticker")).join(
-            merged.select(F.struct("ticker").alias("_k")), "_k", "left_anti").select(*table.columns)
-        table = table.unionByName(kept)
-    path = os.path.join(out, f"v={version:012d}")
-    table.write.parquet(path)
-    return spark.read.schema(table.schema).parquet(path).where(F.col("version") == version).select(*merged.columns)
+            merged.select(F.struct("ticker").alias("_k")), "_k", "left_anti").select(*merged.columns)
+        table = table.unionByName(kept.withColumn("updated", F.lit(False)))
+    version = next_version(spark, out)
+    table.write.parquet(version)
+    return spark.read.schema(table.schema).parquet(version).where("updated").select(*merged.columns)
 
 
 def resume_wallet_changelog(spark: SparkSession, folder: str) -> DataFrame:
@@ -247,15 +244,16 @@ def sink_delta(spark: SparkSession, folder: str, out_dir: str | None = None) ->
 def sink_wallet(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Write every balance update to the wallet topic folder."""
     out = out_dir or output_folder(spark, "sink_wallet", folder)
-    published = PUB.wallet_records(POS.wallet_changelog(Inputs(spark, folder).deltas()))
+    deltas = Inputs(spark, folder, distinct=False).deltas()
+    published = PUB.wallet_records(POS.wallet_changelog(deltas, dedupe=True))
     return _sink(spark, published, TP.TOPIC_WALLET, out, "wallet").select(*PUB.PUBLISHED)
 
 
 def sink_portfolio(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Write every answered request to the portfolio topic folder."""
-    ins = Inputs(spark, folder)
+    ins = Inputs(spark, folder, distinct=False)
     out = out_dir or output_folder(spark, "sink_portfolio", folder)
-    published = PUB.portfolio_records(POS.portfolio_lookup(ins.deltas(), ins.valid_requests()))
+    published = PUB.portfolio_records(POS.portfolio_lookup(ins.deltas(), ins.valid_requests(), dedupe=True))
     return _sink(spark, published, TP.TOPIC_PORTFOLIO, out, "portfolio").select(
         "src_partition", "src_offset", "ts", "key_json", "value_json")
 
@@ -287,39 +285,14 @@ def publish_canonical_purchases(spark: SparkSession, folder: str,
 def position_keeping_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Replay the three input topics and publish the delta, wallet and portfolio topics.
 
-    Records are decoded once and repeated copies dropped inside the one
-    running-balance scan that feeds both the wallet and the portfolio topic;
-    the merged deltas and the scan are kept (memory, spilling to disk) for
-    the three writes.  Returns every published record.
+    One running scan says everything there is to publish, and one write fills
+    the three topic folders.  Running it again adds no record.  Returns every
+    published record.
     """
-    ins = Inputs(spark, folder)
+    ins = Inputs(spark, folder, distinct=False)
     out = out_dir or output_folder(spark, "position_keeping_job", folder)
-    merged = ins.merged_deltas().persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        scanned = POS.positions_in_order(T.countable_deltas(merged), ins.valid_requests())
-        scanned = scanned.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            is_request = F.col("kind") == T.KIND_REQUEST
-            answered = is_request & ((F.col("seen") > 0) | F.col("opened"))
-            outputs = {
-                "delta": (PUB.delta_records(merged), TP.TOPIC_DELTA),
-                "wallet": (PUB.wallet_records(scanned.where(~is_request)), TP.TOPIC_WALLET),
-                "portfolio": (PUB.portfolio_records(scanned.where(answered)), TP.TOPIC_PORTFOLIO),
-            }
-            for name, (published, topic) in outputs.items():
-                TP.write_topic(PUB.to_envelope(published, topic), os.path.join(out, name))
-        finally:
-            scanned.unpersist()
-    finally:
-        merged.unpersist()
-    return read_published(spark, out)
-
-
-def read_published(spark: SparkSession, out: str) -> DataFrame:
-    """The delta, wallet and portfolio folders below ``out`` as one frame."""
-    frames = [PUB.from_envelope(TP.read_written_topic(spark, os.path.join(out, name)), name)
-              for name in ("delta", "wallet", "portfolio")]
-    return frames[0].unionByName(frames[1]).unionByName(frames[2])
+    PUB.write_published(PUB.service_rows(ins.merged_deltas(), ins.valid_requests(), dedupe=True), out)
+    return PUB.read_published(spark, out)
 
 
 # -- ingest and data quality ----------------------------------------------

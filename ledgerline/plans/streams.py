@@ -11,7 +11,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerline.operators.store import restore_wallet_state
 from ledgerline.plans.tables import Inputs, output_folder
@@ -57,7 +56,18 @@ def stream_wallet_table(spark: SparkSession, folder: str, out_dir: str | None =
     """The balance table kept current by a streaming aggregation."""
     out, checkpoint = _dirs(spark, "stream_wallet_table", folder, out_dir)
     S.run_wallet_table(spark, folder, out, checkpoint)
-    latest = S.latest_table_version(spark, out)
-    if latest is None:
-        return spark.createDataFrame([], "ticker string, balance bigint")
-    return spark.read.parquet(latest).select("ticker", F.col("balance").cast("bigint"))
+    return S.read_wallet_table(spark, out)
+
+
+def stream_unanswered_requests(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Alerts on requests for instruments that have no balance when the request arrives."""
+    out, checkpoint = _dirs(spark, "stream_unanswered_requests", folder, out_dir)
+    S.run_balances(spark, folder, out, checkpoint, outputs=("unanswered",))
+    return S.read_balance_rows(spark, out).select("partition", "offset", "ts", "ticker")
+
+
+def stream_bad_records(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Records that the service cannot use, diverted to a dead-letter folder as they arrive."""
+    out, checkpoint = _dirs(spark, "stream_bad_records", folder, out_dir)
+    S.run_bad_records(spark, folder, out, checkpoint)
+    return S.read_bad_records(spark, out)

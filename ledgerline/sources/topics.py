@@ -13,14 +13,13 @@ record twice (a batch delivered twice), so jobs work on distinct records.
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (BinaryType, IntegerType, LongType, StringType, StructField,
                                StructType, TimestampType)
 
 from ledgerline.session import apply_required_conf
+from ledgerline.sources.versions import newest_version, next_version
 
 ENVELOPE_SCHEMA = StructType([
     StructField("key", BinaryType()),
@@ -57,7 +56,8 @@ def read_topic(spark: SparkSession, location: str, *, stream: bool = False, fmt:
     For ``fmt="kafka"`` ``location`` is the topic name and ``options`` carry
     ``kafka.bootstrap.servers`` and the like; reads start at the earliest
     offset.  Otherwise ``location`` is a file or folder of envelope rows in
-    format ``fmt``.  ``partitions`` deals a batch read out to that many tasks
+    format ``fmt``; of a folder that holds versions of a whole topic, a batch
+    read takes the newest.  ``partitions`` deals a batch read out to that many tasks
     before decoding, for exports of a few large row groups; by default the
     rows are decoded where they are read.
     """
@@ -76,10 +76,19 @@ def read_topic(spark: SparkSession, location: str, *, stream: bool = False, fmt:
             parent, name = location.rstrip("/").rsplit("/", 1)
             opts.setdefault("pathGlobFilter", name)
             location = parent
+    else:
+        location = newest_version(spark, location) or location
     df = reader.format(fmt).options(**opts).load(location).select(*ENVELOPE_COLUMNS)
     return df.repartition(partitions) if partitions and not stream else df
 
 
+def exists(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder matches ``pattern``, asked of the Hadoop file system that holds it."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return found is not None and len(found) > 0
+
+
 def _is_dir(spark: SparkSession, location: str) -> bool:
     """Whether ``location`` is a folder, asked of the Hadoop file system that holds it."""
     jvm = spark.sparkContext._jvm
@@ -110,15 +119,24 @@ def compact_topic(envelope: DataFrame) -> DataFrame:
     return distinct_records(envelope.select(*ENVELOPE_COLUMNS))
 
 
-def envelope(key: Column, value: Column, topic: str, partition: Column, offset: Column,
+def envelope(key: Column, value: Column, topic: Column | str, partition: Column, offset: Column,
              timestamp: Column) -> list[Column]:
     """Columns of an envelope row, for writing records to a topic folder."""
     return [key.cast("binary").alias("key"), value.cast("binary").alias("value"),
-            F.lit(topic).alias("topic"), partition.cast("int").alias("partition"),
+            (topic if isinstance(topic, Column) else F.lit(topic)).alias("topic"), partition.cast("int").alias("partition"),
             offset.cast("bigint").alias("offset"), timestamp.cast("timestamp").alias("timestamp"),
             F.lit(0).alias("timestampType")]
 
 
+def in_key_order(records: DataFrame, order: list[Column]) -> DataFrame:
+    """The records of each key in one task and in ``order``.
+
+    A producer keeps the order in which one task hands it the records of a key,
+    so readers of a broker's topic see the latest record of a key last.
+    """
+    return records.repartition(F.struct("key")).sortWithinPartitions("key", *order)
+
+
 def write_topic(records: DataFrame, location: str, *, fmt: str = "parquet",
                 options: dict[str, str] | None = None) -> None:
     """Append envelope rows to a topic.
@@ -128,10 +146,10 @@ def write_topic(records: DataFrame, location: str, *, fmt: str = "parquet",
     again adds none.  Rows are rebalanced on the topic partition first, so
     each partition gets a few files of the advisory size.  For ``fmt="kafka"``
     ``location`` is the topic name; the broker places each record by its key,
-    and delivery is at least once.
+    the records of a key arrive in order, and delivery is at least once.
     """
     if fmt == "kafka":
-        (records.select("key", "value").write.format("kafka")
+        (in_key_order(records, [F.col("timestamp"), F.col("partition"), F.col("offset")]).select("key", "value").write.format("kafka")
          .option("topic", location).options(**(options or {})).save())
         return
     new = records.select(*ENVELOPE_COLUMNS)
@@ -146,14 +164,15 @@ def write_topic_version(records: DataFrame, location: str) -> str:
     """Write envelope rows as a new, complete version of a topic below ``location``; returns its folder.
 
     For results that stand for the whole topic, such as a compacted export.
-    Earlier versions stay as they are.
+    Earlier versions stay as they are; readers of ``location`` get the newest.
     """
-    version = f"{location.rstrip('/')}/version-{time.time_ns():020d}"
+    version = next_version(records.sparkSession, location)
     write_topic(records, version)
     return version
 
 
 def read_written_topic(spark: SparkSession, location: str, fmt: str = "parquet") -> DataFrame:
-    """Read back a topic folder written by :func:`write_topic`."""
+    """Read back a topic folder written by :func:`write_topic` or :func:`write_topic_version`."""
+    location = newest_version(spark, location) or location
     return (spark.read.schema(ENVELOPE_SCHEMA).format(fmt).option("basePath", location)
             .load(location).select(*ENVELOPE_COLUMNS))

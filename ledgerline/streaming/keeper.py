@@ -53,7 +53,8 @@ def advance(ticker, balance: int, opened: bool, batch: pd.DataFrame):
     Rows are sorted in event order; counted deltas move the balance; each
     request is answered once the instrument has a balance.  Returns the rows
     to emit (``delta`` for every merged delta, ``wallet`` for every counted
-    delta, ``portfolio`` for every answered request) and the new position.
+    delta, ``portfolio`` for every answered request, ``unanswered`` for every
+    other one) and the new position.
     Quantities arrive as ``amount`` (what moves the balance) and ``sent``
     (the quantity as the producer sent it), both 0 where nothing counts, with
     ``counts`` telling which rows carry one, so no nullable integer passes
@@ -68,19 +69,18 @@ def advance(ticker, balance: int, opened: bool, batch: pd.DataFrame):
     after = _running(balance, np.where(counts, amount, 0))
     seen = opened | (np.cumsum(counts) > 0)
     is_request = kind[order] == KIND_REQUEST
-    answered = is_request & seen
-    deltas, wallets, answers = (np.flatnonzero(~is_request), np.flatnonzero(counts),
-                                np.flatnonzero(answered))
-    pick = order[np.concatenate([deltas, wallets, answers])]
-    rows = np.concatenate([deltas, wallets, answers])
+    deltas, wallets, answers, open_requests = (np.flatnonzero(~is_request), np.flatnonzero(counts),
+                                               np.flatnonzero(is_request & seen), np.flatnonzero(is_request & ~seen))
+    rows = np.concatenate([deltas, wallets, answers, open_requests])
+    pick = order[rows]
     n_delta, n_wallet, n_answer = len(deltas), len(wallets), len(answers)
     qty_mask = ~counts[rows]
     qty_mask[n_delta + n_wallet:] = True
     balance_mask = np.ones(len(rows), dtype=bool)
-    balance_mask[n_delta:] = False
+    balance_mask[n_delta:n_delta + n_wallet + n_answer] = False
     out = pd.DataFrame({
-        "output": np.array(["delta"] * n_delta + ["wallet"] * n_wallet + ["portfolio"] * n_answer,
-                           dtype=object),
+        "output": np.array(["delta"] * n_delta + ["wallet"] * n_wallet + ["portfolio"] * n_answer
+                           + ["unanswered"] * len(open_requests), dtype=object),
         "topic": batch["topic"].to_numpy()[pick],
         "partition": batch["partition"].to_numpy()[pick],
         "offset": batch["offset"].to_numpy()[pick],

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import re
-from decimal import Decimal
+from decimal import Decimal, localcontext
 
 _INT64 = (-(1 << 63), (1 << 63) - 1)
 _INTEGER_TEXT = re.compile(r"^\s*[+-]?[0-9]+\s*$")
@@ -68,8 +68,8 @@ def _ticker(v):
 
 
 def _number(v: _Num):
-    d = Decimal(v.text)
-    n = int(d)  # truncates toward zero
+    with localcontext(prec=1000):
+        n = int(Decimal(v.text))  # truncates toward zero
     return n if _INT64[0] <= n <= _INT64[1] else None
 
 
@@ -79,6 +79,8 @@ def _value(v):
     if isinstance(v, _Num):
         n = _number(v)
         return n is not None, n
+    if isinstance(v, str) and v.strip() in ("", "null"):
+        return True, None
     if isinstance(v, str) and _INTEGER_TEXT.match(v):
         n = int(v.strip())
         ok = _INT64[0] <= n <= _INT64[1]

@@ -126,7 +126,7 @@ def test_replayed_batch_writes_once(spark, sf_small, scratch_dir):
                                "2 AS kind", "ticker", "CAST(NULL AS BOOLEAN) AS has_qty",
                                "CAST(NULL AS BIGINT) AS qty", "balance")
     out = os.path.join(scratch_dir, "replay")
-    write = S._write_outputs(out)
+    write = S._publisher(out)
     write(batch, 7)
     write(batch, 7)
     assert S.read_outputs(spark, out).count() == emitted.count()

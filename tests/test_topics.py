@@ -11,6 +11,7 @@ from ledgerline.operators.positions import wallet_balances, wallet_changelog
 from ledgerline.plans import queries as Q
 from ledgerline.plans.tables import output_folder
 from ledgerline.sources import topics as TP
+from ledgerline.sources.versions import newest_version, version_folder
 from ledgerline.streaming import service as S
 
 AT = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
@@ -95,11 +96,11 @@ def test_only_a_balance_beyond_64_bits_is_an_error(spark, tasks):
 
 def test_stored_wallet_keeps_instruments_of_earlier_runs(spark, sf_small, scratch_dir):
     first = Q.merge_wallet_into_store(spark, sf_small, scratch_dir)
-    old = first.withColumn("version", F.lit(7)).limit(1).withColumn("ticker", F.lit("only in the table"))
+    old = first.withColumn("updated", F.lit(True)).limit(1).withColumn("ticker", F.lit("only in the table"))
     old.write.parquet(os.path.join(scratch_dir, "v=000000000007"))
     again = Q.merge_wallet_into_store(spark, sf_small, scratch_dir)
     assert again.count() == first.count()
-    table = spark.read.parquet(S.latest_table_version(spark, scratch_dir))
+    table = spark.read.parquet(newest_version(spark, scratch_dir))
     assert table.where("ticker = 'only in the table'").count() == 1
 
 
