@@ -140,7 +140,7 @@ class _Stages:
 
 
 def _ticker_steps(st: _Stages, ticker_v: Column, payload: Column,
-                  kind: Column | None = None) -> tuple[Column, Column]:
+                  kind: Column | None = None, known_keys: bool = True) -> tuple[Column, Column]:
     """(ok, ticker) for the variant held by a ``ticker`` field.
 
     Missing or null gives a null ticker; a string is kept exactly; a number or
@@ -152,12 +152,12 @@ def _ticker_steps(st: _Stages, ticker_v: Column, payload: Column,
     ok = ticker_v.isNull() | ~(kind.startswith("OBJECT") | kind.startswith("ARRAY"))
     ticker = (F.when(ticker_v.isNull() | (kind == "VOID"), F.lit(None).cast("string"))
               .when(kind == "STRING", F.variant_get(ticker_v, "$", "string"))
-              .when(_is_number(kind), F.coalesce(_number_text(payload, "ticker"), F.to_json(ticker_v)))
+              .when(_is_number(kind), F.coalesce(_number_text(payload, "ticker"), F.to_json(ticker_v)) if known_keys else F.to_json(ticker_v))
               .otherwise(F.to_json(ticker_v)))
     return ok, ticker
 
 
-def _qty_steps(st: _Stages, qty_v: Column, payload: Column, **with_first: Column) -> tuple[Column, ...]:
+def _qty_steps(st: _Stages, qty_v: Column, payload: Column, known_keys: bool = True, **with_first: Column) -> tuple[Column, ...]:
     """(ok, has_qty, qty) for the variant held by a ``qty`` field.
 
     Missing or null: no quantity.  An object may only hold ``value``.  A bare
@@ -177,22 +177,24 @@ def _qty_steps(st: _Stages, qty_v: Column, payload: Column, **with_first: Column
     text = F.variant_get(value_v, "$", "string")
     absent = value_v.isNull() | (vkind == "VOID") | ((vkind == "STRING") & text.rlike(_NULL_TEXT))
     # Integers are exact as parsed; other numbers are read from their characters.
-    exact = _whole_part(_number_text(payload, "value", "qty"))
+    exact = _whole_part(_number_text(payload, "value", "qty") if known_keys else F.to_json(value_v))
     number = F.when(vkind == "BIGINT", as_long).when(_is_number(vkind), exact).when(
         (vkind == "STRING") & text.rlike(_INTEGER_TEXT), as_long)
     value_ok = absent | number.isNotNull()
-    shape_ok = (qfields.isNotNull() & _only_keys(qfields, "value")) | _is_number(qkind)
+    shape_ok = (qfields.isNotNull() & (_only_keys(qfields, "value") if known_keys else F.lit(True))) | _is_number(qkind)
     ok = ~has_qty | (shape_ok & value_ok)
     return (ok, has_qty, F.when(has_qty & ~absent, number), *extra)
 
 
-def with_decoded_trade(df: DataFrame, value: str = "value", out: str = "decoded") -> DataFrame:
+def with_decoded_trade(df: DataFrame, value: str = "value", out: str = "decoded", known_keys: bool = True) -> DataFrame:
     """Add ``out``: purchase or sale payload bytes in column ``value`` decoded.
 
     ``out`` is ``struct<readable boolean, ticker string, has_qty boolean, qty bigint>``.
     ``has_qty`` tells whether ``qty`` was present and not null; ``qty`` is the
     quantity's value, null when absent or holding null.  Unreadable payloads
     give ``readable`` false with null ticker and qty and ``has_qty`` false.
+    With ``known_keys`` false, keys that the service does not know are ignored;
+    as they may hold anything, numbers are then taken as parsed.
     """
     st = _Stages(df, "_dt_")
     text = F.col(value).cast("string")
@@ -203,9 +205,9 @@ def with_decoded_trade(df: DataFrame, value: str = "value", out: str = "decoded"
     (v,) = st.add(v=parse_payload(F.col(value)))
     (fields,) = st.add(fields=_object_fields(v))
     ticker_v, qty_v = st.add(tv=_field(fields, "ticker"), qv=_field(fields, "qty"))
-    qty_ok, has_qty, qty, ticker_kind = _qty_steps(st, qty_v, text, tkind=F.schema_of_variant(ticker_v))
-    ticker_ok, ticker = _ticker_steps(st, ticker_v, text, ticker_kind)
-    readable = F.coalesce(fields.isNotNull() & _only_keys(fields, "ticker", "qty")
+    qty_ok, has_qty, qty, ticker_kind = _qty_steps(st, qty_v, text, known_keys, tkind=F.schema_of_variant(ticker_v))
+    ticker_ok, ticker = _ticker_steps(st, ticker_v, text, ticker_kind, known_keys)
+    readable = F.coalesce(fields.isNotNull() & (_only_keys(fields, "ticker", "qty") if known_keys else F.lit(True))
                           & ticker_ok & qty_ok, F.lit(False))
     (readable,) = st.add(readable=readable)
     readable = F.coalesce(readable, F.lit(False))
@@ -220,12 +222,13 @@ def with_decoded_trade(df: DataFrame, value: str = "value", out: str = "decoded"
     )))
 
 
-def with_decoded_command(df: DataFrame, value: str = "value", out: str = "decoded") -> DataFrame:
+def with_decoded_command(df: DataFrame, value: str = "value", out: str = "decoded", known_keys: bool = True) -> DataFrame:
     """Add ``out``: position-request payload bytes in column ``value`` decoded.
 
     ``out`` is ``struct<readable boolean, ticker string>``.  A bare JSON
     string is a request for that string; an object may only hold ``ticker``,
-    whose absence or null value asks for the null instrument.
+    whose absence or null value asks for the null instrument.  With
+    ``known_keys`` false, other keys are ignored.
     """
     st = _Stages(df, "_dc_")
     text = F.col(value).cast("string")
@@ -235,8 +238,8 @@ def with_decoded_command(df: DataFrame, value: str = "value", out: str = "decode
     (v,) = st.add(v=parse_payload(F.col(value)))
     kind, fields = st.add(kind=F.schema_of_variant(v), fields=_object_fields(v))
     (ticker_v,) = st.add(tv=_field(fields, "ticker"))
-    ticker_ok, ticker = _ticker_steps(st, ticker_v, text)
-    as_object = fields.isNotNull() & _only_keys(fields, "ticker") & ticker_ok
+    ticker_ok, ticker = _ticker_steps(st, ticker_v, text, known_keys=known_keys)
+    as_object = fields.isNotNull() & (_only_keys(fields, "ticker") if known_keys else F.lit(True)) & ticker_ok
     as_string = v.isNotNull() & (kind == "STRING")
     readable = F.coalesce(as_object | as_string, F.lit(False))
     return st.finish(out, F.when(plain, F.struct(

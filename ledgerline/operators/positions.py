@@ -52,18 +52,19 @@ def balance_changes(deltas: DataFrame) -> DataFrame:
 
 def wallet_changelog(deltas: DataFrame, *, opening: DataFrame | None = None,
                      bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-                     order: list[Column] | None = None, dedupe: bool = False) -> DataFrame:
+                     order: list[Column] | None = None, dedupe: bool = False, keep_buckets: bool = False) -> DataFrame:
     """The new balance after every countable delta, zero changes included.
 
     ``opening`` (optional, columns ``ticker, balance``) seeds each instrument
     with a saved balance.  Adds column ``balance`` to ``deltas``.  With
-    ``dedupe``, repeated copies of a delta row count once.
+    ``dedupe``, repeated copies of a delta row count once; ``keep_buckets`` is
+    that of :func:`ledgerline.operators.scan.running`.
     """
     measures = [Measure("balance", wide(F.col("qty")), initial="opening" if opening is not None else None)]
     seeds = opening.select("ticker", F.coalesce("balance", F.lit(0)).alias("opening")) \
         if opening is not None else None
     out = running(deltas, ["ticker"], order or event_order(), time_bucket(F.col("ts"), bucket_seconds),
-                  measures, initial=seeds, dedupe=dedupe)
+                  measures, initial=seeds, dedupe=dedupe, keep_buckets=keep_buckets)
     return out.withColumn("balance", F.col("balance").cast("bigint"))
 
 

@@ -31,8 +31,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_KEY = "_scan_key"
-_BUCKET = "_scan_bucket"
+# Columns by which the scanned rows are dealt to tasks.
+KEY = "_scan_key"
+BUCKET = "_scan_bucket"
 # Buckets of rows whose order column is null sort after every real bucket.
 _LAST_BUCKET = (1 << 63) - 1
 
@@ -73,7 +74,7 @@ def time_bucket(ts: Column, seconds: int) -> Column:
 
 def running(df: DataFrame, keys: list[str], order: list[Column], bucket: Column,
             measures: list[Measure], initial: DataFrame | None = None,
-            totals: list[Measure] | None = None, dedupe: bool = False) -> DataFrame:
+            totals: list[Measure] | None = None, dedupe: bool = False, keep_buckets: bool = False) -> DataFrame:
     """Add running ``measures`` per ``keys`` along ``order`` to ``df``.
 
     ``bucket`` must not decrease along ``order`` within a key (for instance a
@@ -84,26 +85,28 @@ def running(df: DataFrame, keys: list[str], order: list[Column], bucket: Column,
     ``Measure.initial``; keys absent from it start from nothing.  ``totals``
     (optional) adds per-key totals over all rows, as columns named after them.
     ``dedupe`` drops rows equal in every column first (repeated deliveries).
+    ``keep_buckets`` leaves the columns ``KEY`` and ``BUCKET`` in place, so that
+    further steps within a bucket need no shuffle.
     """
     totals = totals or []
     key = F.struct(*[F.col(k) for k in keys])
-    rows = df.withColumn(_KEY, key).withColumn(
-        _BUCKET, F.coalesce(bucket.cast("bigint"), F.lit(_LAST_BUCKET)))
-    rows = rows.repartition(_KEY, _BUCKET)
+    rows = df.withColumn(KEY, key).withColumn(
+        BUCKET, F.coalesce(bucket.cast("bigint"), F.lit(_LAST_BUCKET)))
+    rows = rows.repartition(KEY, BUCKET)
     if dedupe:
         rows = rows.distinct()
     for m in measures + totals:
         rows = rows.withColumn(f"_x_{m.name}", m.expr)
 
-    per_bucket = rows.groupBy(_KEY, _BUCKET).agg(
+    per_bucket = rows.groupBy(KEY, BUCKET).agg(
         *[_agg(m.op, F.col(f"_x_{m.name}")).alias(f"_b_{m.name}") for m in measures + totals])
-    earlier = Window.partitionBy(_KEY).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy(_KEY)
+    earlier = Window.partitionBy(KEY).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(KEY)
     base_cols = [_agg(m.op, F.col(f"_b_{m.name}")).over(earlier).alias(f"_base_{m.name}")
                  for m in measures]
     base_cols += [_agg(m.op, F.col(f"_b_{m.name}")).over(whole).alias(f"_tot_{m.name}")
                   for m in totals]
-    bases = per_bucket.select(F.col(_KEY).alias("_bk"), F.col(_BUCKET).alias("_bb"), *base_cols)
+    bases = per_bucket.select(F.col(KEY).alias("_bk"), F.col(BUCKET).alias("_bb"), *base_cols)
 
     if initial is not None:
         seeds = initial.select(key.alias("_ik"), *[F.col(m.initial).alias(f"_init_{m.name}")
@@ -123,8 +126,8 @@ def running(df: DataFrame, keys: list[str], order: list[Column], bucket: Column,
     # The bases hold one row per bucket: hash them per partition instead of
     # sorting the rows for a merge join (the window sorts them anyway).
     joined = rows.join(bases.hint("shuffle_hash"),
-                       (F.col(_KEY) == F.col("_bk")) & (F.col(_BUCKET) == F.col("_bb")))
-    inside = Window.partitionBy(_KEY, _BUCKET).orderBy(*order)
+                       (F.col(KEY) == F.col("_bk")) & (F.col(BUCKET) == F.col("_bb")))
+    inside = Window.partitionBy(KEY, BUCKET).orderBy(*order)
     out = joined
     for m in measures:
         frame = inside.rowsBetween(Window.unboundedPreceding,
@@ -140,4 +143,4 @@ def running(df: DataFrame, keys: list[str], order: list[Column], bucket: Column,
     for m in totals:
         out = out.withColumn(m.name, F.col(f"_tot_{m.name}"))
     helper = [c for c in out.columns if c.startswith(("_x_", "_base_", "_tot_", "_init_"))]
-    return out.drop(_KEY, _BUCKET, "_bk", "_bb", *helper)
+    return out.drop("_bk", "_bb", *helper, *([] if keep_buckets else [KEY, BUCKET]))

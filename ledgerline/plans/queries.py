@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.payloads import encode_key, encode_quantity, encode_trade, utf8_text, \
     with_decoded_command, with_decoded_trade
+from ledgerline.operators import audits as A
 from ledgerline.operators import positions as POS
 from ledgerline.operators import publish as PUB
 from ledgerline.operators import quality as Q
@@ -366,3 +367,50 @@ def late_records(spark: SparkSession, folder: str) -> DataFrame:
         "topic", "partition", "offset", F.col("timestamp").alias("ts")))
         for name in ("bought", "sold", "command")]
     return Q.late_records(frames[0].unionByName(frames[1]).unionByName(frames[2]))
+
+
+# -- audits ------------------------------------------------------------------
+
+def restated_answers(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests made before some of their instrument's earlier trades had arrived, with both balances."""
+    ins = Inputs(spark, folder, distinct=False)
+    arrived = A.arrival_times(ins.purchases.unionByName(ins.sales), dedupe=True)
+    return A.restated_answers(arrived.where(F.col("qty").isNotNull()), ins.valid_requests(), dedupe=True)
+
+
+def oversold_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """Every period in which an instrument's balance was below zero."""
+    return A.oversold_periods(Inputs(spark, folder, distinct=False).deltas(), dedupe=True)
+
+
+def sale_sign_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Instruments whose balance is inflated by sales sent as positive quantities."""
+    return A.sale_sign_audit(Inputs(spark, folder).deltas())
+
+
+def instrument_code_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Instruments that differ only in the spelling of their code, and the balance split between them."""
+    return A.instrument_code_variants(Inputs(spark, folder).deltas())
+
+
+def backfill_rejected_records(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Balances and answers corrected by records that were dropped for unknown fields; writes the corrections.
+
+    The corrections are a new version below the output folder each time, so a
+    rerun adds none to those of the last run.
+    """
+    ins = Inputs(spark, folder)
+
+    def decoded(name: str, kind: int, decode) -> DataFrame:
+        raw = ins.export(name).select("topic", "partition", "offset", F.col("timestamp").alias("ts"), F.lit(kind).alias("kind"), "value")
+        both = decode(decode(raw, "value", "_strict"), "value", "_lenient", known_keys=False)
+        return both.where("_lenient.readable").select(*T.POSITION, "_lenient.*", (~F.col("_strict.readable")).alias("recovered"))
+
+    trades = decoded("bought", T.KIND_PURCHASE, with_decoded_trade).unionByName(decoded("sold", T.KIND_SALE, with_decoded_trade))
+    deltas = trades.where(F.col("qty").isNotNull()).select(*T.POSITION, "ticker", "qty", "recovered")
+    requests = decoded("command", T.KIND_REQUEST, with_decoded_command).select(*T.POSITION, "ticker", "recovered")
+    out = out_dir or output_folder(spark, "backfill_rejected_records", folder)
+    version = next_version(spark, out)
+    corrections = A.corrected_balances(deltas, requests, dedupe=True)
+    corrections.write.parquet(version)
+    return spark.read.schema(corrections.schema).parquet(version)

@@ -36,3 +36,14 @@ def newest_version(spark: SparkSession, root: str) -> str | None:
 def next_version(spark: SparkSession, root: str) -> str:
     """Folder for a new version, numbered past all others, unfinished ones included."""
     return version_folder(root, max(_versions(spark, root), default=-1) + 1)
+
+
+def latest_subfolder(spark: SparkSession, root: str, before: str) -> str | None:
+    """The last folder below ``root``, by name, that comes before the name ``before`` and holds a complete version."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [status.getPath().getName() for status in fs.listStatus(path(root))] if fs.exists(path(root)) else []
+    for name in sorted((name for name in names if name < before), reverse=True):
+        if newest_version(spark, f"{root}/{name}"):
+            return f"{root}/{name}"
+    return None

@@ -15,6 +15,10 @@ _INT64 = (-(1 << 63), (1 << 63) - 1)
 _INTEGER_TEXT = re.compile(r"^\s*[+-]?[0-9]+\s*$")
 
 
+# False ignores keys that the record types do not have.
+KNOWN_KEYS = True
+
+
 class _Num:
     def __init__(self, text: str):
         self.text = text
@@ -92,7 +96,7 @@ def decode_trade(data: bytes | None):
     """(readable, ticker, has_qty, qty) for a purchase or sale payload."""
     bad = (False, None, False, None)
     ok, doc = first_json_value(data)
-    if not ok or not isinstance(doc, dict) or set(doc) - {"ticker", "qty"}:
+    if not ok or not isinstance(doc, dict) or KNOWN_KEYS and set(doc) - {"ticker", "qty"}:
         return bad
     t_ok, ticker = _ticker(doc.get("ticker"))
     if not t_ok:
@@ -101,7 +105,7 @@ def decode_trade(data: bytes | None):
     if q is None:
         return True, ticker, False, None
     if isinstance(q, dict):
-        if set(q) - {"value"}:
+        if KNOWN_KEYS and set(q) - {"value"}:
             return bad
         v_ok, value = _value(q.get("value"))
     elif isinstance(q, _Num):
@@ -120,7 +124,7 @@ def decode_command(data: bytes | None):
         return False, None
     if isinstance(doc, str):
         return True, doc
-    if not isinstance(doc, dict) or set(doc) - {"ticker"}:
+    if not isinstance(doc, dict) or KNOWN_KEYS and set(doc) - {"ticker"}:
         return False, None
     t_ok, ticker = _ticker(doc.get("ticker"))
     return (True, ticker) if t_ok else (False, None)

@@ -25,8 +25,9 @@ def _records(folder: str, export: str):
 
 
 class Service:
-    def __init__(self, folder: str, negate_sales: bool = False):
+    def __init__(self, folder: str, negate_sales: bool = False, known_keys: bool = True):
         self.folder = folder
+        M.KNOWN_KEYS = known_keys
         self.purchases = []
         for r in _records(folder, "bought_log"):
             readable, ticker, has_qty, qty = M.decode_trade(r["value"])
@@ -45,6 +46,7 @@ class Service:
             self.requests.append(dict(topic=r["topic"], partition=r["partition"], offset=r["offset"],
                                       ts=r["timestamp"], kind=2, readable=readable, ticker=ticker,
                                       value=r["value"], key=r["key"]))
+        M.KNOWN_KEYS = True
         self.merged = [p for p in self.purchases if p["readable"]] + \
             [s for s in self.sales if s["readable"] and s["has_qty"]]
         sign = {0: 1, 1: -1 if negate_sales else 1}
@@ -157,6 +159,42 @@ class Service:
         return out
 
 
+    def arrivals(self):
+        """When each trade record had arrived: the latest timestamp up to it in its topic partition."""
+        out, reached = {}, {}
+        for r in sorted(self.purchases + self.sales, key=lambda r: r["offset"]):
+            source = (r["topic"], r["partition"])
+            reached[source] = max(r["ts"], reached.get(source, r["ts"]))
+            out[(*source, r["offset"])] = reached[source]
+        return out
+
+    def restated(self):
+        arrivals, out = self.arrivals(), {}
+        trades = defaultdict(list)
+        for d in self.deltas:
+            trades[d["ticker"]].append((d["ts"], arrivals[(d["topic"], d["partition"], d["offset"])], d["qty"]))
+        for q in self.valid_requests:
+            past = [(arrival, qty) for ts, arrival, qty in trades[q["ticker"]] if ts <= q["ts"]]
+            known = [qty for arrival, qty in past if arrival <= q["ts"]]
+            if len(known) < len(past):
+                out[(q["partition"], q["offset"])] = (q["ts"], q["ticker"], sum(known) if known else None,
+                                                      sum(qty for _, qty in past), len(past) - len(known))
+        return out
+
+    def oversold(self):
+        """Periods below zero, walking each instrument's balances one by one."""
+        running, out = {}, {}
+        for row in self.replay()[0]:
+            if row["balance"] < 0:
+                period = running.setdefault(row["ticker"], [row["topic"], row["partition"], row["offset"], row["ts"], None, 0, 0])
+                period[5] += 1
+                period[6] = min(period[6], row["balance"])
+            elif row["ticker"] in running:
+                period = running.pop(row["ticker"])
+                period[4] = row["ts"]
+                out[tuple(period[:3])] = (row["ticker"], *period[3:])
+        return out | {tuple(period[:3]): (ticker, *period[3:]) for ticker, period in running.items()}
+
     def retries(self):
         first = {}
         for r in sorted(self.purchases + self.sales + self.requests, key=lambda r: r["offset"]):
