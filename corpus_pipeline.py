@@ -4,6 +4,10 @@ Toxic documents go, of equal texts and of similar texts one document stays,
 secrets are blacked out, and what is left is packed into sequences.  Each stage
 takes the documents that the one before it kept, and its result is written
 and read again before the next begins.
+
+Every stage takes documents with any other columns, returns them with the same
+ones, and gives no rows for an empty table.  Null and empty texts count as equal
+to each other: one of them stays.  Documents without words have no near copies.
 """
 
 from __future__ import annotations
@@ -35,7 +39,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with every secret in their texts blacked out."""
     clean = secrets.redact_secrets(docs, queries.secret_model(docs))
-    return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    if "n_chars" in docs.columns:
+        clean = clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return clean.select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

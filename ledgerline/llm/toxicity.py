@@ -247,10 +247,10 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-2, rounds: int
     return w
 
 
-def _probability(model: ToxicityModel) -> Column:
+def _probability(model: ToxicityModel, worst: Column, many: Column) -> Column:
     """The probability of being toxic, from the features of a text."""
-    worst, many, bias = model.calibration.tolist()
-    return 1 / (1 + F.exp(-(F.col("worst") * worst + F.col("many") * many + bias)))
+    weights = model.calibration.tolist()
+    return 1 / (1 + F.exp(-(worst * weights[0] + many * weights[1] + weights[2])))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -260,10 +260,24 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     without any suspicious string; repeated rows are scored each.
     """
     return (_feature_frame(documents, model, ["doc_id"])
-            .select(F.col("c0").alias("doc_id"), _probability(model).alias("toxicity")))
+            .select(F.col("c0").alias("doc_id"), _probability(model, F.col("worst"), F.col("many")).alias("toxicity")))
 
 
 def without_toxic(documents: DataFrame, model: ToxicityModel, limit: float = 0.5) -> DataFrame:
-    """The documents, with all their columns, whose toxicity is below ``limit``."""
-    kept = _feature_frame(documents, model, documents.columns).where(_probability(model) < limit)
-    return kept.select(*[F.col(f"c{i}").alias(name) for i, name in enumerate(documents.columns)])
+    """The documents, with all their columns, whose toxicity is below ``limit``.
+
+    Only texts pass through Python, in a column function, so the other columns
+    stay where they are.  Repeated rows are judged each; a null or empty text
+    is kept unless texts without any suspicious string are.
+    """
+    ship_package(documents.sparkSession)
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+
+    @F.arrow_udf("array<double>")
+    def features(texts: pa.Array) -> pa.Array:
+        parts = [shared.value.document_features(data, offsets) for _, _, data, offsets in text_blocks(texts, BLOCK_BYTES, b"\n")]
+        found = np.concatenate([*parts, np.zeros((0, 2))])
+        return pa.ListArray.from_arrays(pa.array(np.arange(len(found) + 1) * 2, pa.int32()), pa.array(found.ravel()))
+
+    own = features(F.col("text"))
+    return documents.where(_probability(model, own[0], own[1]) < limit)
