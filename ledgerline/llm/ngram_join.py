@@ -8,8 +8,9 @@ asked for.  Each document picks the ``k`` whose estimated cost of reading
 postings and checking candidates is least.
 
 A group of near copies would still meet as all its pairs.  So documents are
-first compared with a few centres of each posting list only; the links found
-join them into components, and after that only pairs of different components
+first compared with a few centres of each posting list only, which puts near
+copies into groups.  Links within a group come from where its documents differ
+(:mod:`ledgerline.llm.near_groups`); after that only pairs of different groups
 are compared.
 """
 
@@ -24,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.components import connected_components
+from ledgerline.llm.near_groups import links_within
 from ledgerline.llm.staging import stage
 from ledgerline.llm.text_blocks import SPACE, SubstringHash, mix, text_blocks
 from ledgerline.session import ship_package
@@ -35,6 +37,8 @@ SLICE = 1 << 14
 MOST_MATCHES = 6
 CHECK_COST = 20.0
 CENTRES = 3
+# Similarity, in percent, from which two documents belong to one group of near copies.
+NEAR = 50
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -167,9 +171,11 @@ def join_similar(documents: DataFrame, words: int = 5, percent: int = 80) -> Dat
                .select("shingle", "c.*").select("shingle", *side["b"]))
     first = candidates(postings.select("shingle", *side["a"]).join(centres, "shingle").where("a != b"))
     first = stage(first.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "candidates")
-    links = stage(verified(docs, first, words, percent), "verified-links")
+    sets = shingle_table(docs, first, words)
+    reached = stage(connected_components(verified(sets, first, min(NEAR, percent))), "near-groups")
+    members = reached.select("id", F.col("component").alias("group")).join(sets, "id")
+    links = stage(links_within(members, percent), "verified-links")
 
-    reached = connected_components(links)
     grouped = stage(postings.join(reached, "id", "left").withColumn("component", F.coalesce("component", "id")), "postings")
     largest = (grouped.groupBy("shingle", "component").agg(F.count("*").alias("n"))
                .groupBy("shingle").agg(F.max_by("component", "n").alias("main"), F.count("*").alias("components"))
@@ -183,7 +189,7 @@ def join_similar(documents: DataFrame, words: int = 5, percent: int = 80) -> Dat
     # The main component differs from shingle to shingle, so pairs are put in one order before they are counted.
     across = across.withColumns({"a": F.least("a", "b"), "b": F.greatest("a", "b")})
     second = stage(candidates(across).join(first, ["a", "b"], "left_anti"), "candidates")
-    links = links.union(verified(docs, second, words, percent))
+    links = links.union(verified(shingle_table(docs, second, words), second, percent))
 
     ids = connected_components(links)
     return (described.select("doc_id", F.col("size").alias("n_shingles"), "sign")
@@ -192,31 +198,27 @@ def join_similar(documents: DataFrame, words: int = 5, percent: int = 80) -> Dat
             .select("doc_id", "n_shingles", F.coalesce("component", "id", "doc_id").alias("component_id")))
 
 
-def verified(docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose whole shingle sets are similar enough."""
+def shingle_table(docs: DataFrame, pairs: DataFrame, words: int) -> DataFrame:
+    """The whole shingle sets, as rows (id, shingles), of all documents in ``pairs`` (a, b)."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, last, data, offsets in text_blocks(batch.column(0), end=b" "):
                 owner, shingles = shingle_sets(data, offsets, words)
-                cuts = np.searchsorted(owner, np.arange(1, last - first))
+                cuts = np.searchsorted(owner, np.arange(last - first + 1))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(1).slice(first, last - first),
-                     pa.array([part.tobytes() for part in np.split(shingles, cuts)], pa.binary())], ["id", "shingles"])
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for a, b in zip(batch.column("x"), batch.column("y")):
-                a, b = (np.frombuffer(side.as_py(), np.uint64) for side in (a, b))
-                both = len(np.intersect1d(a, b, assume_unique=True))
-                keep.append(100 * both >= percent * (len(a) + len(b) - both))
-            yield pa.RecordBatch.from_arrays(batch.columns[:2], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
+                     pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(shingles.view(np.int64)))], ["id", "shingles"])
 
     key = docs.schema["doc_id"].dataType.simpleString()
     named = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    texts = stage(docs.join(named, "doc_id", "left_semi").select("text", "doc_id")
-                  .mapInArrow(sets, f"id {key}, shingles binary"), "shingle-sets")
-    return (pairs.join(texts.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
-            .join(texts.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b").select("a", "b", "x", "y")
-            .mapInArrow(compare, f"a {key}, b {key}"))
+    return stage(docs.join(named, "doc_id", "left_semi").select("text", "doc_id")
+                 .mapInArrow(sets, f"id {key}, shingles array<long>"), "shingle-sets")
+
+
+def verified(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose whole shingle sets are similar enough."""
+    both = F.size(F.array_intersect("x", "y"))
+    return (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
+            .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
+            .where(both * (100 + percent) >= (F.size("x") + F.size("y")) * percent).select("a", "b"))
