@@ -4,9 +4,9 @@
 
 SOURCE names where the three input topics are: a folder of topic exports, or
 ``kafka://host:port[,host:port...]`` for a Kafka cluster.  The delta, wallet
-and portfolio topics and the streaming checkpoint go below
-``spark.checkpoint.dir``; stopping and starting again resumes from the
-checkpoint.  Session settings ``spark.ledgerline.trigger`` (default
+and portfolio topics are published to the same cluster, or for a folder to topic
+folders below ``spark.checkpoint.dir``, where the streaming checkpoint is too;
+stopping and starting again resumes from it.  Session settings ``spark.ledgerline.trigger`` (default
 ``10 seconds``) and ``spark.ledgerline.availableNow`` (``true`` drains the
 available input and exits) tune the run.
 """
@@ -36,8 +36,9 @@ def main(argv: list[str] | None = None) -> int:
     drain = spark.conf.get("spark.ledgerline.availableNow", "false").lower() == "true"
     # Each source has its own outputs and checkpoint, wherever the command is started from.
     home = output_folder(spark, "service", source)
+    broker = {"kafka.bootstrap.servers": location} if fmt == "kafka" else None
     query = run_service(spark, location, os.path.join(home, "topics"), os.path.join(home, "checkpoint"), fmt=fmt,
-                        available_now=drain, trigger=trigger)
+                        available_now=drain, trigger=trigger, broker=broker)
     try:
         signal.signal(signal.SIGTERM, lambda *_: query.stop())
     except ValueError:

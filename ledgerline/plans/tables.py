@@ -76,8 +76,8 @@ class Inputs:
 def output_folder(spark: SparkSession, job: str, source: str) -> str:
     """Default output folder of ``job`` run on ``source``, below the shared work folder.
 
-    The same source always maps to the same folder, so a rerun replaces its
-    own output rather than adding to it.
+    The same source always maps to the same folder, so a rerun finds what it
+    has written and adds only what is new.
     """
     name = source if "://" in source else os.path.abspath(source)
     tag = hashlib.sha1(name.rstrip("/").encode("utf-8")).hexdigest()[:12]

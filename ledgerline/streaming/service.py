@@ -138,7 +138,7 @@ def balance_processor(root: str, write: Writer | None, opening: DataFrame | None
         spark = records.sparkSession
         balances = state.before(spark, batch_id)
         if saved is not None:
-            # Part 0 of the state comes after the saved balances.
+            # Balances of earlier micro-batches replace the saved ones.
             first = saved.withColumn("batch", F.lit(-1))
             balances = latest_balances(first.unionByName(balances.withColumn("batch", F.lit(0)))) if balances is not None else saved
         merged = _merged(records)

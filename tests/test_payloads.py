@@ -159,3 +159,12 @@ def test_utf8_text_replaces_maximal_subparts(spark):
     got = [r[0] for r in df.select(P.utf8_text(F.col("b"))).collect()]
     want = [None if s is None else s.decode("utf-8", "replace") for s in samples]
     assert got == want
+
+
+@pytest.mark.parametrize("value, qty", [
+    ('""', None), ('"null"', None), ('" null "', None), ('"  "', None), ("7.9999999999999999999", 7), ("-7.9999999999999999999", -7),
+    ("79999999999999999999e-19", 7), ("0.00012345e5", 12), ("0e99999", 0), ("1e-5", 0), ("-9.223372036854775808e18", -2**63)])
+def test_odd_quantities(spark, value, qty):
+    payload = '{"ticker":"a","qty":{"value":%s}}' % value
+    got = P.with_decoded_trade(spark.createDataFrame([(payload.encode(),)], "value binary")).first().decoded
+    assert tuple(got) == (True, "a", True, qty) == M.decode_trade(payload.encode())
