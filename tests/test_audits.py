@@ -59,10 +59,11 @@ def test_periods_across_buckets(spark):
     df = trades(spark, [(40 * i, "a", q, 0) for i, q in enumerate(quantities)])
     for size in (1, 60, 100, 10_000):
         got = sorted((r.offset, r.deltas, r.lowest, r.end_ts is None) for r in A.oversold_periods(df, bucket_seconds=size).collect())
-        assert got == [(0, 4, -7, False), (5, 1, -5, False), (8, 1, -1, False), (12, 1, -3, True)] or got == want(quantities)
+        assert got == periods(quantities)
 
 
-def want(quantities):
+def periods(quantities):
+    """First delta, number of deltas, lowest balance and whether it is open, of each run below zero."""
     out, balance, run = [], 0, None
     for i, q in enumerate(quantities):
         balance += q
@@ -117,7 +118,7 @@ def test_backfill_of_rejected_records(spark, folder, model, scratch_dir):
     assert expected
 
 
-def test_days_hand_their_balances_on(spark, folder, model, scratch_dir, monkeypatch):
+def test_days_hand_their_balances_on(spark, folder, model, scratch_dir):
     got = daily.daily_position_run(spark, folder, scratch_dir)
     rows = Counter((r.run_day, r.output, r.src_topic, r.src_partition, r.src_offset, r.value_json) for r in got.collect())
     log, answers, _ = model.replay({t: b for t, (b, _) in model.restore().items()})
