@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 
 BLOCK_BYTES = 1 << 20
 
-# White space as the corpus contracts state it: a blank and the bytes 9 to 13.
+# White space: a blank and the bytes 9 to 13.
 SPACE = np.zeros(256, dtype=bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
 
