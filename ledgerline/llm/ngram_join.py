@@ -7,6 +7,11 @@ few of each: the ``k``-prefix, one shingle longer for every further match
 asked for.  Each document picks the ``k`` whose estimated cost of reading
 postings and checking candidates is least.
 
+How common a shingle is, blocks of documents ask the owners of ranges of
+hashes.  Two shingles may count as one, so a count can be too high but never
+too low: a shingle counted once stands in one document only and links nothing.
+The ranges grow in number with the texts, so the counts stay as good.
+
 A group of near copies would still meet as all its pairs.  So documents are
 first compared with a few centres of each posting list only, which puts near
 copies into groups.  Links within a group come from where its documents differ
@@ -19,20 +24,21 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.components import connected_components
 from ledgerline.llm.near_groups import links_within
+from ledgerline.llm.repeated_windows import pack, unpack
 from ledgerline.llm.staging import stage
 from ledgerline.llm.text_blocks import SPACE, SubstringHash, mix, text_blocks
 from ledgerline.session import ship_package
 
-# Counters of the table that estimates how common a shingle is, and how they are cut for adding up.
-COUNTERS = 1 << 20
-SLICE = 1 << 14
+# Text of a block, hash values of an owner (as a power of two), and steps in which a doubled count is told apart.
+BLOCK_BYTES = 8 << 20
+OWNER_BITS = 24
+STEPS = 4
 # Most shared prefix shingles asked for, and the cost of checking a candidate against reading a posting.
 MOST_MATCHES = 6
 CHECK_COST = 20.0
@@ -71,38 +77,50 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> tuple[np.
     return owner[new], shingle[new]
 
 
-def common_shingles(documents: DataFrame, words: int) -> np.ndarray:
-    """How often shingles occur in all documents, in a table of fixed size shared by hash."""
+def block_shingles(texts: pa.ChunkedArray, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct hashed shingles of each text of a column: rows and hashes, sorted."""
+    rows, hashes = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+    for first, _, data, offsets in text_blocks(texts.combine_chunks(), end=b" "):
+        owner, shingles = shingle_sets(data, offsets, words)
+        rows.append(owner + first)
+        hashes.append(shingles)
+    return np.concatenate(rows), np.concatenate(hashes)
+
+
+def ask_counts(block: int, shingles: np.ndarray, bits: int) -> pa.Table:
+    """A block's questions to the owners of hash ranges: its distinct hashes, cut to ``bits``, and how often it has each."""
+    cells, counts = np.unique(shingles >> np.uint64(64 - bits), return_counts=True)
+    owner = cells >> np.uint64(OWNER_BITS)
+    cuts = np.flatnonzero(owner[1:] != owner[:-1]) + 1
+    asked = [] if not len(cells) else [
+        (int(own[0]), pack(np.diff(part, prepend=own[:1] << np.uint64(OWNER_BITS))), pack(count))
+        for own, part, count in zip(np.split(owner, cuts), np.split(cells, cuts), np.split(counts, cuts), strict=True)]
+    owners, gaps, counts = zip(*asked, strict=True) if asked else ((), (), ())
+    return pa.table({"block": pa.array([block] * len(asked), pa.int64()), "owner": pa.array(owners, pa.int64()),
+                     "gaps": pa.array(gaps, pa.binary()), "counts": pa.array(counts, pa.binary())})
+
+
+def answer_counts(questions: pa.Table) -> pa.Table:
+    """An owner's answers: for each hash of each block, the logarithm of its count in all blocks, in ``STEPS`` per doubling."""
+    parts = [np.cumsum(unpack(gaps)) for gaps in questions.column("gaps").to_pylist()]
+    counts = np.concatenate([unpack(count) for count in questions.column("counts").to_pylist()])
+    _, place = np.unique(np.concatenate(parts), return_inverse=True)
+    levels = np.round(STEPS * np.log2(np.bincount(place, counts))).astype(np.int64)[place]
+    answers = [pack(part) for part in np.split(levels, np.cumsum([len(part) for part in parts])[:-1])]
+    return pa.table({"block": questions.column("block"), "owner": questions.column("owner"),
+                     "levels": pa.array(answers, pa.binary())})
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros(COUNTERS, np.int64)
-        for batch in batches:
-            for _, _, data, offsets in text_blocks(batch.column(0), end=b" "):
-                _, shingles = shingle_sets(data, offsets, words)
-                table += np.bincount((shingles % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
-        parts = [table[at:at + SLICE] for at in range(0, COUNTERS, SLICE)]
-        yield pa.RecordBatch.from_arrays([pa.array(range(len(parts)), pa.int32()),
-                                          pa.array([part.astype(np.int64).tobytes() for part in parts], pa.binary())],
-                                         ["slice", "counts"])
-
-    def add(parts: pd.DataFrame) -> pd.DataFrame:
-        total = np.zeros(SLICE, np.int64)
-        for counts in parts["counts"]:
-            total += np.frombuffer(counts, np.int64)
-        return pd.DataFrame({"slice": parts["slice"].iloc[:1], "counts": [total.tobytes()]})
-
-    rows = (documents.select("text").mapInArrow(count, "slice int, counts binary")
-            .groupBy("slice").applyInPandas(add, "slice int, counts binary").collect())
-    table = np.zeros(COUNTERS, np.int64)
-    for row in rows:
-        table[row.slice * SLICE:(row.slice + 1) * SLICE] = np.frombuffer(row.counts, np.int64)
-    # What a counter holds beyond the usual is due to a common shingle.
-    return np.maximum(table - np.int64(np.median(table)), 1)
+
+def read_levels(shingles: np.ndarray, bits: int, answers: pa.Table) -> np.ndarray:
+    """The level of each shingle of a block, from the owners' answers."""
+    _, place = np.unique(shingles >> np.uint64(64 - bits), return_inverse=True)
+    rows = sorted(zip(answers.column("owner").to_pylist(), answers.column("levels").to_pylist(), strict=True))
+    return np.concatenate([np.zeros(0, np.uint64), *(unpack(levels) for _, levels in rows)])[place].astype(np.int64)
 
 
 def choose_prefix(common: np.ndarray, needed: int) -> tuple[int, int]:
     """Matches to ask for and length of the prefix, given how common a document's ordered shingles are."""
-    sums = np.cumsum(common)
+    sums = np.cumsum(common - 1)
     matches = np.arange(1, min(MOST_MATCHES, needed) + 1)
     lengths = len(common) - needed + matches
     cost = sums[lengths - 1] * (1 + CHECK_COST / matches)
@@ -119,33 +137,40 @@ def join_similar(documents: DataFrame, words: int = 5, percent: int = 80) -> Dat
     empty set and link with nothing.  Equal sets are compared once, and every
     link between different sets counts, whatever the size of their group.
     """
-    spark = documents.sparkSession
-    ship_package(spark)
+    ship_package(documents.sparkSession)
     docs = documents.select("text", "doc_id")
     key = documents.schema["doc_id"].dataType.simpleString()
-    common = spark.sparkContext.broadcast(common_shingles(docs, words))
-
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first, last, data, offsets in text_blocks(batch.column(0), end=b" "):
-                owner, shingles = shingle_sets(data, offsets, words)
-                counts = np.bincount(owner, minlength=last - first)
-                often = common.value[(shingles % np.uint64(COUNTERS)).astype(np.int64)]
-                rare_first = np.lexsort((shingles, np.log2(often).astype(np.int64), owner))
-                signs, matches, prefixes, at = [], [], [], 0
-                for n in counts.tolist():
-                    own, part = rare_first[at:at + n], shingles[at:at + n]
-                    k, length = choose_prefix(often[own], -(-percent * n // 100)) if n else (0, 0)
-                    signs.append(int(part.sum()) ^ int(mix(part ^ np.uint64(n)).sum()) << 64)
-                    matches.append(k)
-                    prefixes.append(shingles[own[:length]].view(np.int64))
-                    at += n
-                yield pa.RecordBatch.from_arrays([
-                    batch.column(1).slice(first, last - first), pa.array(counts, pa.int64()),
-                    pa.array([sign.to_bytes(16, "little") for sign in signs], pa.binary()), pa.array(matches, pa.int32()),
-                    pa.array(prefixes, pa.list_(pa.int64()))], ["doc_id", "size", "sign", "matches", "prefix"])
-
-    described = stage(docs.mapInArrow(
+    total = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    # Several hash values per shingle, so that few share one.
+    bits = max(OWNER_BITS, int(total).bit_length() + 1)
+    blocks = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(total // BLOCK_BYTES + 1)))
+
+    def ask(block: tuple, rows: pa.Table) -> pa.Table:
+        return ask_counts(block[0].as_py(), block_shingles(rows.column("text"), words)[1], bits)
+
+    counted = stage(blocks.groupBy("block").applyInArrow(ask, "block long, owner long, gaps binary, counts binary")
+                    .groupBy("owner").applyInArrow(answer_counts, "block long, owner long, levels binary"), "shingle-counts")
+
+    def describe(block: tuple, rows: pa.Table, answers: pa.Table) -> pa.Table:
+        owner, shingles = block_shingles(rows.column("text"), words)
+        level = read_levels(shingles, bits, answers)
+        rare_first = np.lexsort((shingles, level, owner))
+        shingles, often = shingles[rare_first], 2.0 ** (level[rare_first] / STEPS)
+        counts = np.bincount(owner, minlength=len(rows))
+        signs, matches, prefixes, at = [], [], [], 0
+        for n in counts.tolist():
+            part, common = shingles[at:at + n], often[at:at + n]
+            k, length = choose_prefix(common, -(-percent * n // 100)) if n else (0, 0)
+            signs.append(int(part.sum()) ^ int(mix(part ^ np.uint64(n)).sum()) << 64)
+            matches.append(k)
+            # What no other document holds needs no posting.
+            prefixes.append(part[:length][common[:length] > 1].view(np.int64))
+            at += n
+        return pa.table({"doc_id": rows.column("doc_id"), "size": pa.array(counts, pa.int64()),
+                         "sign": pa.array([sign.to_bytes(16, "little") for sign in signs], pa.binary()),
+                         "matches": pa.array(matches, pa.int32()), "prefix": pa.array(prefixes, pa.list_(pa.int64()))})
+
+    described = stage(blocks.groupBy("block").cogroup(counted.groupBy("block")).applyInArrow(
         describe, f"doc_id {key}, size long, sign binary, matches int, prefix array<long>"), "shingle-prefixes")
     classes = described.where("size > 0").groupBy("size", "sign").agg(F.min("doc_id").alias("id"))
     classes = stage(classes, "shingle-classes")
