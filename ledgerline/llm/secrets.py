@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import re
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -29,11 +30,16 @@ ASSIGN_VALUE = 12
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 # What can be a secret by itself: a run of the characters that encodings of random bytes use.
-TOKEN_CHARS = 20
+TOKEN_CHARS = 12
 TOKEN = re.compile(rf"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{{{TOKEN_CHARS},}}")
 PART = re.compile(rf"[A-Za-z0-9+_-]{{{TOKEN_CHARS},}}")
+# Encoded random bytes mix capitals, small letters and digits; numbers and plain words hold one kind alone.
+MIXED = [re.compile(kind) for kind in ("[a-z]", "[A-Z]", "[0-9]")]
 # Words and identifiers that look like tokens but are prose or code.
 IDENTIFIER = r"[A-Za-z][A-Za-z0-9_-]{7,}"
+# The characters of encoded random bytes, and the share of them that each model expects whatever its samples held.
+ENCODED = string.ascii_letters + string.digits + "+/_-"
+UNSEEN = {0: 0.05, 1: 0.5}
 
 
 @dataclass
@@ -50,7 +56,7 @@ class RandomStrings:
 
     def is_random(self, token: str) -> bool:
         """Whether a token is a secret by its characters."""
-        return self.score(token) > self.threshold
+        return self.score(token) > self.threshold and sum(kind.search(token) is not None for kind in MIXED) > 1
 
 
 def fit_random_strings(samples: DataFrame, threshold: float = 0.7) -> RandomStrings:
@@ -71,6 +77,11 @@ def fit_random_strings(samples: DataFrame, threshold: float = 0.7) -> RandomStri
     chars = counts.sum(axis=1, keepdims=True) + 0.5
     chars /= chars.sum(axis=2, keepdims=True)
     likelihood = (counts + 20 * chars) / (counts.sum(axis=2, keepdims=True) + 20)
+    # Few secrets are known, and a random string need not resemble them: any encoded character may follow any other.
+    encoded = np.full(128, 1e-6)
+    encoded[[ord(char) for char in ENCODED]] = 1 / len(ENCODED)
+    for label, share in UNSEEN.items():
+        likelihood[label] = (1 - share) * likelihood[label] + share * encoded
     return RandomStrings(np.log(likelihood[1]) - np.log(likelihood[0]), threshold)
 
 
@@ -82,6 +93,9 @@ def labelled_tokens(documents: DataFrame) -> DataFrame:
                       F.regexp_extract_all(text, F.lit(ACCESS.pattern), F.lit(0)),
                       F.regexp_extract_all(text, F.lit(HEX.pattern), F.lit(0)))
     words = F.filter(F.regexp_extract_all(text, F.lit(rf"\b{IDENTIFIER}\b"), F.lit(0)), lambda word: ~word.rlike("[0-9]{2}"))
+    # Code spells words in further ways, which prose does not show.
+    words = F.flatten(F.transform(words, lambda word: F.array(
+        word, F.concat_ws("_", word, F.lower(word)), F.upper(F.concat_ws("_", word, word)), F.concat(word, F.initcap(word)))))
     return (documents.select(F.explode(F.array(F.struct(F.lit(1).alias("secret"), secret.alias("tokens")),
                                                F.struct(F.lit(0).alias("secret"), words.alias("tokens")))).alias("s"))
             .select("s.secret", F.explode("s.tokens").alias("token")))

@@ -1,6 +1,9 @@
 """Licences, secrets, languages, toxicity and vector search on small made-up rows."""
 
+import os
 import random
+import re
+import string
 from importlib.resources import files
 
 import numpy as np
@@ -9,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm import languages, licences, secrets, toxicity, vector_search
 from ledgerline.llm.licence_texts import ISC, MIT
+from ledgerline.llm.staging import learning_fold
 
 from tests.llm.conftest import ODD
 
@@ -59,6 +63,21 @@ def test_secrets(spark, make_documents, odd_documents, no_documents):
     assert secrets.scan_secrets(no_documents, model).count() == 0
 
 
+def test_random_strings_by_length(spark):
+    """Held-out random strings of every scored length are found, numbers and ordinary names are not."""
+    documents = spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/sf0.01/documents.parquet")
+    learned = learning_fold(F.col("doc_id"))
+    model = secrets.fit_random_strings(secrets.labelled_tokens(documents.where(learned)))
+    rng = random.Random(9)  # credentials made up for the test
+    for length in (12, 14, 16, 18, 20, 24, 32):
+        made_up = ["".join(rng.choices(string.ascii_letters + string.digits, k=length)) for _ in range(500)]
+        assert sum(map(model.is_random, made_up)) >= 450, length
+    words = {word for row in documents.where(~learned & F.col("text").isNotNull()).select("text").collect()
+             for word in re.findall(r"\b[A-Za-z]{12,}\b", row.text)}
+    assert len(words) > 500 and sum(map(model.is_random, words)) <= len(words) // 200
+    assert not any(map(model.is_random, ["4258865685331", "2026-03-02", "connection_timeout", "MAXIMUM_RETRIES"]))
+
+
 def test_languages(spark, make_documents, odd_documents, no_documents):
     english, german = "the house is near the green river and this", "das haus steht nahe dem fluss und ist nicht"
     greek = "το σπίτι είναι κοντά στο ποτάμι"
