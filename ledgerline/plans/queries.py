@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.payloads import encode_key, encode_quantity, encode_trade, utf8_text, \
     with_decoded_command, with_decoded_trade
 from ledgerline.operators import audits as A
+from ledgerline.operators.lots import match_lots
 from ledgerline.operators import positions as POS
 from ledgerline.operators import publish as PUB
 from ledgerline.operators import quality as Q
@@ -383,6 +384,11 @@ def oversold_periods(spark: SparkSession, folder: str) -> DataFrame:
     return A.oversold_periods(Inputs(spark, folder, distinct=False).deltas(), dedupe=True)
 
 
+def match_position_lots(spark: SparkSession, folder: str) -> DataFrame:
+    """Every decrease of a position with the oldest increases it uses up, and what is still open."""
+    return match_lots(Inputs(spark, folder, distinct=False).deltas(), dedupe=True)
+
+
 def sale_sign_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Instruments whose balance is inflated by sales sent as positive quantities."""
     return A.sale_sign_audit(Inputs(spark, folder).deltas())
