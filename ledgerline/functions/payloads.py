@@ -43,6 +43,13 @@ _PLAIN_TRADE = r'^\{"ticker":"' + _PLAIN_TICKER + r'","qty":\{"value":' + _PLAIN
 _PLAIN_COMMAND = r'^\{"ticker":"' + _PLAIN_TICKER + r'"\}$'
 
 
+def usual_form(value: Column) -> Column:
+    """Payload bytes, where those in the producers' compact form all become one payload of that form."""
+    text = value.cast("string")
+    return (F.when(text.rlike(_PLAIN_TRADE), F.lit('{"ticker":"","qty":{"value":0}}').cast("binary"))
+            .when(text.rlike(_PLAIN_COMMAND), F.lit('{"ticker":""}').cast("binary")).otherwise(value))
+
+
 def _is_number(kind: Column) -> Column:
     return kind.isin(*_NUMBER_TYPES) | kind.startswith("DECIMAL")
 

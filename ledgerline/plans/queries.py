@@ -19,12 +19,13 @@ from pyspark.sql import functions as F
 from ledgerline.functions.payloads import encode_key, encode_quantity, encode_trade, utf8_text, \
     with_decoded_command, with_decoded_trade
 from ledgerline.operators import audits as A
-from ledgerline.operators.lots import match_lots
+from ledgerline.operators import census
 from ledgerline.operators import positions as POS
 from ledgerline.operators import publish as PUB
 from ledgerline.operators import quality as Q
 from ledgerline.operators import store as S
 from ledgerline.operators import trades as T
+from ledgerline.operators.lots import match_lots
 from ledgerline.plans.tables import Inputs, output_folder
 from ledgerline.sources import topics as TP
 from ledgerline.sources.versions import newest_version, next_version
@@ -352,6 +353,12 @@ def topic_validation_report(spark: SparkSession, folder: str, strict: bool = Fal
     return report
 
 
+def payload_schema_census(spark: SparkSession, folder: str) -> DataFrame:
+    """Fields and JSON types that the payloads of the three input topics hold, and since when."""
+    ins = Inputs(spark, folder)
+    return census.payload_schema_census(ins.export("bought").unionByName(ins.export("sold")).unionByName(ins.export("command")))
+
+
 def producer_retries(spark: SparkSession, folder: str) -> DataFrame:
     """Producer retries in the three input topics: later copies of a record."""
     ins = Inputs(spark, folder)
