@@ -20,16 +20,15 @@ from ledgerline.operators.positions import DEFAULT_BUCKET_SECONDS, event_order,
 from ledgerline.operators.scan import BUCKET, Measure, running, time_bucket
 
 
-def overlay(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    """Cut two rows of adjoining ranges at each other's ends.
-
-    Both frames hold ``keys``, ``lo`` and ``hi`` (a range excludes ``lo`` and includes
-    ``hi``); ``left`` and ``right`` also hold a struct of that name.  Within a key
-    both begin at the same ``lo`` and have no gaps.  Gives one row per piece with
-    both structs; one of them is null where the other side's ranges reach further.
-    There are no more pieces than ranges.
+def overlay(ranges: DataFrame, keys: list[str]) -> DataFrame:
+    """Cut two series of adjoining ranges at each other's ends.
+
+    ``ranges`` holds ``keys``, ``lo`` and ``hi`` (a range excludes ``lo`` and includes
+    ``hi``) and the structs ``left`` and ``right``, of which the one tells what the
+    range is and the other is null.  Within a key both series begin at the same ``lo``
+    and have no gaps.  Gives one row per piece with both structs; one of them is null
+    where the other series reaches further.  There are no more pieces than ranges.
     """
-    ranges = left.select(*keys, "lo", "hi", "left").unionByName(right.select(*keys, "lo", "hi", "right"), allowMissingColumns=True)
     # From the far end on, the last range seen of each side is the one that covers a piece.
     # Where two ranges end together, the first of them gives an empty piece.
     down = Window.partitionBy(*keys).orderBy(F.col("hi").desc())
@@ -57,21 +56,22 @@ def match_lots(deltas: DataFrame, *, bucket_seconds: int = DEFAULT_BUCKET_SECOND
                                F.struct("topic", "partition", "offset", "ts").alias("left"))
 
     buckets = numbered.groupBy("ticker", "side", "bucket").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
-    parts = overlay(*_sides(buckets, F.struct("bucket")), ["ticker"])
+    parts = overlay(buckets.select("ticker", "lo", "hi", *_sides(F.struct("bucket"))), ["ticker"])
     part = F.struct(F.col("lo").alias("part"))
     of_buckets = parts.select("ticker", "lo", "hi", part.alias("right"), F.explode(F.array(
         F.struct(F.lit("in").alias("side"), F.col("left.bucket").alias("bucket")),
         F.struct(F.lit("out").alias("side"), F.col("right.bucket").alias("bucket")))).alias("of")).where("of.bucket IS NOT NULL")
-    cut = overlay(numbered, of_buckets.select("ticker", "of.*", "lo", "hi", "right"), ["ticker", "side", "bucket"])
+    both = numbered.unionByName(of_buckets.select("ticker", "of.*", "lo", "hi", "right"), allowMissingColumns=True)
+    cut = overlay(both, ["ticker", "side", "bucket"])
 
-    dealt = cut.select("ticker", "side", F.col("right.part").alias("part"), "lo", "hi", F.col("left").alias("delta"))
-    matched = overlay(*_sides(dealt, F.col("delta")), ["ticker", "part"])
+    dealt = cut.select("ticker", F.col("right.part").alias("part"), "lo", "hi", *_sides(F.col("left")))
+    matched = overlay(dealt, ["ticker", "part"])
     return matched.select("ticker", *_record("left", "in"), *_record("right", "out"), (F.col("hi") - F.col("lo")).cast("bigint").alias("qty"))
 
 
-def _sides(ranges: DataFrame, what: Column) -> tuple[DataFrame, DataFrame]:
-    """The ranges of increases and those of decreases, ready to be laid over each other."""
-    return ranges.where("side = 'in'").withColumn("left", what), ranges.where("side = 'out'").withColumn("right", what)
+def _sides(what: Column) -> list[Column]:
+    """``what`` as ``left`` for increases and as ``right`` for decreases."""
+    return [F.when(F.col("side") == "in", what).alias("left"), F.when(F.col("side") == "out", what).alias("right")]
 
 
 def _record(side: str, prefix: str) -> list[Column]:
