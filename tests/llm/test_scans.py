@@ -142,3 +142,11 @@ def test_vector_search(spark, monkeypatch):
     assert got == want
     assert vector_search.top_inner_products(frame.limit(0), F.lit(True)).count() == 0
     assert vector_search.top_inner_products(frame.where("vec_id < 3"), F.lit(True)).count() == 6
+
+
+def test_vector_search_broadcasts_no_vectors(spark, monkeypatch, capsys):
+    monkeypatch.setattr(vector_search, "SHARD_VECTORS", 100)
+    vectors = spark.range(300).select(F.col("id").alias("vec_id"), F.array("id", F.lit(1)).alias("vector"))
+    vector_search.top_inner_products(vectors, F.col("vec_id") % 20 == 0, 3).explain()
+    plan = capsys.readouterr().out
+    assert "MapInArrow" in plan and "Broadcast" not in plan
