@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators import publish as PUB
+from ledgerline.operators.positions import balance_changes
 from ledgerline.operators.store import merge_wallet_into_store, restore_wallet_state
-from ledgerline.operators.trades import KIND_REQUEST
+from ledgerline.operators.trades import KIND_REQUEST, POSITION, countable_deltas
 from ledgerline.plans.tables import Inputs, output_folder
 from ledgerline.sources.versions import latest_subfolder, newest_version, next_version
 
@@ -35,14 +35,12 @@ def run_day(merged: DataFrame, requests: DataFrame, saved: DataFrame, day: dt.da
     today = (F.col("ts") >= F.lit(f"{day} 00:00:00").cast("timestamp")) & (
         F.col("ts") < F.lit(f"{day + dt.timedelta(days=1)} 00:00:00").cast("timestamp"))
     opening = opening_balances(spark, out, day, saved)
-    rows = PUB.service_rows(merged.where(today), requests.where(today), opening=opening, dedupe=True).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        PUB.write_published(rows, f"{out}/topics", run_day=str(day))
-        moved = rows.where("output = 'wallet'").groupBy("ticker").agg(F.sum(F.col("qty").cast("decimal(38,0)")).alias("balance"))
-        closing = merge_wallet_into_store(opening, moved).select("ticker", "balance")
-        closing.write.parquet(next_version(spark, f"{out}/balances/run_day={day}"))
-    finally:
-        rows.unpersist()
+    merged = merged.where(today)
+    PUB.write_published(PUB.service_rows(merged, requests.where(today), opening=opening, dedupe=True), f"{out}/topics", run_day=str(day))
+    # Summed from the day's deltas: keeping the published rows for it would fix their number of tasks, and so of files.
+    moved = balance_changes(countable_deltas(merged.select(*POSITION, "ticker", "has_qty", "qty").distinct()))
+    closing = merge_wallet_into_store(opening, moved).select("ticker", "balance")
+    closing.write.parquet(next_version(spark, f"{out}/balances/run_day={day}"))
 
 
 def daily_position_run(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:

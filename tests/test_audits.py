@@ -134,3 +134,12 @@ def test_days_hand_their_balances_on(spark, folder, model, scratch_dir):
     daily.run_day(ins.merged_deltas(), ins.valid_requests(), Q.S.restore_wallet_state(ins.export("store")), day, scratch_dir)
     assert Q.PUB.read_published(spark, f"{scratch_dir}/topics").count() == sum(rows.values())
     assert {r.ticker: r.balance for r in daily.last_balances(spark, scratch_dir).collect()} == balances
+
+
+def test_a_small_day_is_written_to_few_files(spark, sf_small, scratch_dir):
+    ins = Q.Inputs(spark, sf_small, distinct=False)
+    saved = Q.S.restore_wallet_state(ins.export("store"))
+    daily.run_day(ins.merged_deltas(), ins.valid_requests(), saved, dt.date(2026, 3, 3), scratch_dir)
+    files = Q.PUB.read_envelopes(spark, f"{scratch_dir}/topics", run_day="2026-03-03").inputFiles()
+    # Three topics, with as many files each as tasks run at once.
+    assert 3 <= len(files) <= 3 * spark.sparkContext.defaultParallelism
