@@ -33,18 +33,27 @@ _INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
 # Text that stands for a missing quantity.
 _NULL_TEXT = r"^\s*(?:null)?\s*$"
 
-# Payloads in the producers' usual compact form, which decode without a JSON
-# parser: a ticker of printable ASCII with no quote or backslash (so no escapes
-# and nothing to resolve), and an integer of at most 18 digits (so within 64
-# bits) without leading zeros.  Anything else takes the full path.
-_PLAIN_TICKER = r'([ !#-\[\]-~]*)'
+# Payloads in the producers' usual form, with or without blanks between their
+# parts, which decode without a JSON parser: a ticker of printable ASCII with no
+# quote or backslash (so no escapes and nothing to resolve), and an integer of at
+# most 18 digits (so within 64 bits) without leading zeros.  Anything else takes
+# the full path.
+_PLAIN_TICKER = r'"([ !#-\[\]-~]*)"'
 _PLAIN_INTEGER = r'(-?(?:0|[1-9][0-9]{0,17}))'
-_PLAIN_TRADE = r'^\{"ticker":"' + _PLAIN_TICKER + r'","qty":\{"value":' + _PLAIN_INTEGER + r'\}\}$'
-_PLAIN_COMMAND = r'^\{"ticker":"' + _PLAIN_TICKER + r'"\}$'
+
+
+def _spaced(*parts: str) -> str:
+    """A pattern of whole payloads made of ``parts``, with any JSON white space around each."""
+    blanks = r"[ \t\r\n]*+"
+    return "^" + blanks + blanks.join(parts) + blanks + "$"
+
+
+_PLAIN_TRADE = _spaced(r"\{", '"ticker"', ":", _PLAIN_TICKER, ",", '"qty"', ":", r"\{", '"value"', ":", _PLAIN_INTEGER, r"\}", r"\}")
+_PLAIN_COMMAND = _spaced(r"\{", '"ticker"', ":", _PLAIN_TICKER, r"\}")
 
 
 def usual_form(value: Column) -> Column:
-    """Payload bytes, where those in the producers' compact form all become one payload of that form."""
+    """Payload bytes, where those in the producers' usual form all become one payload of that form."""
     text = value.cast("string")
     return (F.when(text.rlike(_PLAIN_TRADE), F.lit('{"ticker":"","qty":{"value":0}}').cast("binary"))
             .when(text.rlike(_PLAIN_COMMAND), F.lit('{"ticker":""}').cast("binary")).otherwise(value))

@@ -39,13 +39,21 @@ def service_rows(merged: DataFrame, requests: DataFrame, *, opening: DataFrame |
     trades = merged.select(*POSITION, "ticker", "has_qty", "qty")
     asks = requests.select(*POSITION, "ticker", F.lit(None).cast("boolean").alias("has_qty"),
                            F.lit(None).cast("bigint").alias("qty"))
+    return event_rows(trades.unionByName(asks), opening=opening, negate_sales=negate_sales, dedupe=dedupe)
+
+
+def event_rows(events: DataFrame, *, opening: DataFrame | None = None, negate_sales: bool = False, dedupe: bool = False) -> DataFrame:
+    """The rows of :func:`service_rows` for merged deltas and valid requests that stand in one frame.
+
+    Requests have a null ``has_qty`` and ``qty``.
+    """
     amount = wide(F.coalesce("qty", F.lit(0)))
     if negate_sales:
         amount = F.when(F.col("kind") == KIND_SALE, -amount).otherwise(amount)
     saved = opening is not None
     seeds = opening.select("ticker", F.coalesce("balance", F.lit(0)).alias("opening"), F.lit(1).alias("opened")) if saved else None
     scanned = running(
-        trades.unionByName(asks), ["ticker"], event_order(), time_bucket(F.col("ts"), DEFAULT_BUCKET_SECONDS),
+        events, ["ticker"], event_order(), time_bucket(F.col("ts"), DEFAULT_BUCKET_SECONDS),
         [Measure("balance", amount, initial="opening" if saved else None),
          Measure("held", F.col("qty").isNotNull().cast("int"), initial="opened" if saved else None)], initial=seeds, dedupe=dedupe)
     outputs = (F.when(F.col("kind") == KIND_REQUEST, F.array(F.when(F.col("held") > 0, F.lit("portfolio")).otherwise(F.lit("unanswered"))))

@@ -111,6 +111,16 @@ def merge_deltas(bought: DataFrame, sold: DataFrame) -> DataFrame:
     return bought.unionByName(sold)
 
 
+def service_events(records: DataFrame) -> DataFrame:
+    """Deltas and valid requests of typed records of all kinds, in one pass over them.
+
+    The same rows as :func:`merge_deltas` of both topics' deltas and
+    :func:`key_commands`; requests have a null ``has_qty`` and ``qty``.
+    """
+    feeds = F.col("readable") & ((F.col("kind") != KIND_SALE) | F.col("has_qty"))
+    return records.where(feeds).select(*POSITION, "ticker", "has_qty", "qty")
+
+
 def countable_deltas(deltas: DataFrame, *, negate_sales: bool = False) -> DataFrame:
     """Merged deltas whose quantity holds a value: the ones that move a balance.
 

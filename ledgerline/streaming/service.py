@@ -120,13 +120,8 @@ def _source_options(location: str, fmt: str, options: dict | None) -> dict:
     return ({"kafka.bootstrap.servers": location} if fmt == "kafka" else {}) | dict(options or {})
 
 
-def _merged(records: DataFrame) -> DataFrame:
-    return T.merge_deltas(T.bought_deltas(records.where(F.col("kind") == T.KIND_PURCHASE)),
-                          T.sold_deltas(records.where(F.col("kind") == T.KIND_SALE)))
-
-
-def _requests(records: DataFrame) -> DataFrame:
-    return T.key_commands(records.where(F.col("kind") == T.KIND_REQUEST))
+def _merged(events: DataFrame) -> DataFrame:
+    return events.where(F.col("kind") != T.KIND_REQUEST)
 
 
 def balance_processor(root: str, write: Writer | None, opening: DataFrame | None = None, negate_sales: bool = False) -> Writer:
@@ -141,10 +136,10 @@ def balance_processor(root: str, write: Writer | None, opening: DataFrame | None
             # Balances of earlier micro-batches replace the saved ones.
             first = saved.withColumn("batch", F.lit(-1))
             balances = latest_balances(first.unionByName(balances.withColumn("batch", F.lit(0)))) if balances is not None else saved
-        merged = _merged(records)
+        events = T.service_events(records)
         if write:
-            write(PUB.service_rows(merged, _requests(records), opening=balances, negate_sales=negate_sales), batch_id)
-        moved = POS.balance_changes(T.countable_deltas(merged, negate_sales=negate_sales))
+            write(PUB.event_rows(events, opening=balances, negate_sales=negate_sales), batch_id)
+        moved = POS.balance_changes(T.countable_deltas(_merged(events), negate_sales=negate_sales))
         if balances is not None:
             before = balances.select(F.struct("ticker").alias("_k"), F.col("balance").alias("_before"))
             moved = moved.withColumn("_k", F.struct("ticker")).join(before, "_k", "left").select(
@@ -255,7 +250,7 @@ def run_delta_topic(spark: SparkSession, location: str, out_dir: str, checkpoint
     """Turn the purchase and sale streams into delta rows, each written exactly once and as soon as its record arrives."""
     columns = [*T.POSITION, "ticker", "has_qty", "qty"]
     write = _row_writer(out_dir, ("delta",), columns)
-    return _finish(_run(spark, location, checkpoint, lambda records, batch: write(_merged(records).withColumn("output", F.lit("delta")), batch),
+    return _finish(_run(spark, location, checkpoint, lambda records, batch: write(_merged(T.service_events(records)).withColumn("output", F.lit("delta")), batch),
                         fmt=fmt, options=_with_files(options, max_files_per_trigger), dedupe=dedupe, on_invalid=on_invalid,
                         sources=("bought", "sold")))
 

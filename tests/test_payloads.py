@@ -168,3 +168,14 @@ def test_odd_quantities(spark, value, qty):
     payload = '{"ticker":"a","qty":{"value":%s}}' % value
     got = P.with_decoded_trade(spark.createDataFrame([(payload.encode(),)], "value binary")).first().decoded
     assert tuple(got) == (True, "a", True, qty) == M.decode_trade(payload.encode())
+
+
+def test_blanks_between_parts_need_no_parser(spark):
+    # Payloads made up for the test.
+    spaced = [b'{"ticker": "A B", "qty": {"value": -12}}', b' { "ticker" : "A" ,\t"qty":{"value":3} }\n', b'{ "ticker" : "A" }']
+    frame = spark.createDataFrame([(bytearray(x),) for x in spaced], "value binary")
+    forms = {bytes(r[0]) for r in frame.select(P.usual_form(F.col("value"))).collect()}
+    assert forms == {b'{"ticker":"","qty":{"value":0}}', b'{"ticker":""}'}
+    trades = P.with_decoded_trade(frame, "value", "d").select("d.*").collect()
+    assert [tuple(r) for r in trades] == [(True, "A B", True, -12), (True, "A", True, 3), (True, "A", False, None)]
+    assert P.with_decoded_command(frame, "value", "d").select("d.*").collect()[2] == (True, "A")

@@ -8,8 +8,10 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
+from ledgerline.operators import trades as T
 from ledgerline.plans import queries as Q
 from ledgerline.plans import streams as ST
+from ledgerline.plans.tables import Inputs
 from ledgerline.streaming import service as S
 
 EXPORTS = ["bought_log", "sold_log", "command_log", "wallet_store"]
@@ -164,3 +166,14 @@ def test_command_line_service_drains_and_resumes(spark, sf_small, scratch_dir):
         spark.conf.unset("spark.ledgerline.availableNow")
     assert first == again == Q.position_keeping_job(spark, sf_small, os.path.join(scratch_dir, "b")).count()
     assert main([]) == 2
+
+
+def test_micro_batch_is_read_once(spark, sf_small, capsys):
+    ins = Inputs(spark, sf_small)
+    records = ins.purchases.unionByName(ins.sales).unionByName(ins.requests, allowMissingColumns=True).persist()
+    events = T.service_events(records)
+    events.explain()
+    assert capsys.readouterr().out.count("InMemoryTableScan") == 1
+    want = ins.merged_deltas().unionByName(ins.valid_requests(), allowMissingColumns=True)
+    assert rows(events) == rows(want)
+    records.unpersist()
