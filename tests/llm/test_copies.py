@@ -7,6 +7,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerline.llm import exact_dedup, ngram_join, repeats
 from ledgerline.llm.exact_dedup import golomb_decode, golomb_encode
@@ -106,3 +107,19 @@ def test_repeated_passages_of_odd_rows(odd_documents, no_documents):
     got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans) for r in repeats.remove_repeats(odd_documents).collect()}
     assert got[1] == (0, 0, 0) and got[6][1] == 0 and got[10] == (50_000, 50_000, 1) and len(got) == len(ODD)
     assert repeats.remove_repeats(no_documents).count() == 0
+
+
+def test_comparing_few_documents_moves_no_texts(spark, make_documents, monkeypatch, capsys):
+    documents = make_documents(*(f"word{i} other{i} third{i}" for i in range(200)))
+    # Many pairs of a few documents: as pairs they are too large to broadcast, their ids are not.
+    pairs = spark.range(50_000).select((F.col("id") % 50).alias("a"), (F.col("id") % 49 + 50).alias("b"))
+    write = ngram_join.stage
+    monkeypatch.setattr(ngram_join, "stage", lambda df, name: (name == "shingle-sets" and df.explain(), write(df, name))[1])
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100KB")
+    try:
+        assert ngram_join.shingle_table(documents, pairs, 2).count() == 99
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
