@@ -150,3 +150,19 @@ def test_vector_search_broadcasts_no_vectors(spark, monkeypatch, capsys):
     vector_search.top_inner_products(vectors, F.col("vec_id") % 20 == 0, 3).explain()
     plan = capsys.readouterr().out
     assert "MapInArrow" in plan and "Broadcast" not in plan
+
+
+@pytest.mark.parametrize("top", [9, 1 << 28])
+def test_queries_search_a_tree_together(top, monkeypatch):
+    rng = np.random.default_rng(4)
+    vectors = rng.integers(-top, top, (2000, 6))
+    ids, queries = np.arange(2000) * 3, np.arange(0, 2000, 20)
+    seen, count = [], vector_search.Node.bounds
+    monkeypatch.setattr(vector_search.Node, "bounds", lambda node, rows: seen.append(node) or count(node, rows))
+    least = np.full(len(queries), np.iinfo(np.int64).min)
+    got = vector_search.search_tree(vector_search.build_tree(ids, vectors), ids[queries], vectors[queries], 5, least)
+    want = [(i * 3, j * 3, int(vectors[i] @ vectors[j])) for i in queries.tolist()
+            for j in sorted(set(range(2000)) - {i}, key=lambda j: (-int(vectors[i] @ vectors[j]), j))[:5]]
+    assert list(zip(*(x.tolist() for x in got))) == want
+    # Each part of the tree is looked at for all queries at once, not for each of them.
+    assert len(seen) < len(queries)
