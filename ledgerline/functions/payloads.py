@@ -217,7 +217,7 @@ def with_decoded_trade(df: DataFrame, value: str = "value", out: str = "decoded"
     plain_ticker, plain_qty = st.add(pt=F.regexp_extract(text, _PLAIN_TRADE, 1),
                                      pq=F.regexp_extract(text, _PLAIN_TRADE, 2))
     (plain,) = st.add(plain=F.coalesce(plain_qty != "", F.lit(False)))
-    st.guard = ~plain
+    st.guard = ~plain & text.isNotNull()
     (v,) = st.add(v=parse_payload(F.col(value)))
     (fields,) = st.add(fields=_object_fields(v))
     ticker_v, qty_v = st.add(tv=_field(fields, "ticker"), qv=_field(fields, "qty"))
@@ -250,7 +250,7 @@ def with_decoded_command(df: DataFrame, value: str = "value", out: str = "decode
     text = F.col(value).cast("string")
     (plain_ticker,) = st.add(pt=F.regexp_extract(text, _PLAIN_COMMAND, 1))
     (plain,) = st.add(plain=F.coalesce(text.rlike(_PLAIN_COMMAND), F.lit(False)))
-    st.guard = ~plain
+    st.guard = ~plain & text.isNotNull()
     (v,) = st.add(v=parse_payload(F.col(value)))
     kind, fields = st.add(kind=F.schema_of_variant(v), fields=_object_fields(v))
     (ticker_v,) = st.add(tv=_field(fields, "ticker"))

@@ -14,10 +14,10 @@ computes the same values in two levels:
    ``(key, bucket)`` adds the running value inside the bucket.
 
 A hot key is thus spread over as many tasks as it has buckets.  The rows are
-hash-partitioned on ``(key, bucket)`` once; the bucket sums, the join and the
-inner window all reuse that partitioning, so the big side is shuffled once.
+hash-partitioned on ``(key, bucket)`` once; the join and the inner window reuse
+that partitioning, so the big side is shuffled once.
 Repeated copies of a row land in the same partition, so ``dedupe`` drops
-them there without a shuffle of its own.  The bucket table is shuffled twice
+them there without a shuffle of its own, and the bucket sums follow there.  The bucket table is shuffled twice
 but holds one row per key and bucket.  Keys are wrapped in a struct so that a
 null key is one ordinary group, in the join as in the windows.
 
@@ -92,13 +92,15 @@ def running(df: DataFrame, keys: list[str], order: list[Column], bucket: Column,
     key = F.struct(*[F.col(k) for k in keys])
     rows = df.withColumn(KEY, key).withColumn(
         BUCKET, F.coalesce(bucket.cast("bigint"), F.lit(_LAST_BUCKET)))
-    rows = rows.repartition(KEY, BUCKET)
+    inputs = {f"_x_{m.name}": m.expr for m in measures + totals}
+    dealt = rows.repartition(KEY, BUCKET)
     if dedupe:
-        rows = rows.distinct()
-    for m in measures + totals:
-        rows = rows.withColumn(f"_x_{m.name}", m.expr)
+        dealt = dealt.distinct()
+    # Without copies to drop, buckets are summed where their rows lie, and only sums are shuffled.
+    summed = (dealt if dedupe else rows).withColumns(inputs)
+    rows = dealt.withColumns(inputs)
 
-    per_bucket = rows.groupBy(KEY, BUCKET).agg(
+    per_bucket = summed.groupBy(KEY, BUCKET).agg(
         *[_agg(m.op, F.col(f"_x_{m.name}")).alias(f"_b_{m.name}") for m in measures + totals])
     earlier = Window.partitionBy(KEY).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(KEY)

@@ -88,3 +88,9 @@ def test_end_of_day(frames):
     day = dt.date(2026, 3, 2)
     assert rows == {("ala", day): (6, 20, 20), ("bob", day): (1, -4, -4), (None, day): (1, 7, 7),
                     ("big", day): (1, BIG, BIG)}
+
+
+def test_buckets_are_summed_before_they_are_shuffled(frames, capsys):
+    """Only the rows themselves are dealt out; with copies to drop, the sums have to follow there."""
+    POS.wallet_changelog(frames[0]).explain()
+    assert capsys.readouterr().out.count("REPARTITION_BY_COL") == 1
