@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.operators.scan import Measure, running
@@ -101,8 +101,21 @@ def joined_ranges(rows: DataFrame) -> DataFrame:
 
 
 def offset_ranges(records: DataFrame) -> DataFrame:
-    """The offsets of ``records`` as ranges: a row per gap, not per record."""
-    return joined_ranges(records.select(*RECORD_SOURCE, F.col("offset").alias("start"), F.col("offset").alias("end")))
+    """The offsets of ``records`` as ranges: a row per gap, not per record.
+
+    Every 64 neighbouring offsets first become the bits of one number, so no task
+    holds or sorts a row per record.
+    """
+    words = records.groupBy(*RECORD_SOURCE, F.shiftright("offset", 6).alias("word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, CAST(offset & 63 AS int))")).alias("bits"))
+
+    def places(bits: str) -> Column:
+        return F.expr(f"filter(sequence(0, 63), i -> getbit({bits}, i) = 1)")
+
+    # A run of offsets starts at a bit without a lower neighbour and ends at one without a higher.
+    runs = words.select(*RECORD_SOURCE, F.shiftleft("word", 6).alias("first"), F.explode(F.arrays_zip(
+        places("bits & ~shiftleft(bits, 1)").alias("start"), places("bits & ~shiftrightunsigned(bits, 1)").alias("end"))).alias("run"))
+    return joined_ranges(runs.select(*RECORD_SOURCE, *[(F.col("first") + F.col(f"run.{at}")).alias(at) for at in ("start", "end")]))
 
 
 def new_records(records: DataFrame, seen: DataFrame | None) -> DataFrame:

@@ -37,6 +37,16 @@ def test_seen_records_are_kept_as_ranges(spark, monkeypatch):
         (0, 20, "v20"), (0, 28, "v28"), (0, 31, "v31"), (0, 41, "v41"), (1, 5, "v5")]
 
 
+def test_ranges_are_made_of_few_rows(spark, monkeypatch):
+    """Runs across the 64 offsets that share a number, at both of its ends and alone; no row per record is put in order."""
+    given, join = [], STATE.joined_ranges
+    monkeypatch.setattr(STATE, "joined_ranges", lambda rows: given.append(rows.count()) or join(rows))
+    offsets = [*range(0, 1000), 1002, *range(1087, 1089), 1151, 1216]
+    assert ranges(STATE.offset_ranges(records(spark, offsets))) == [
+        (0, 0, 999), (0, 1002, 1002), (0, 1087, 1088), (0, 1151, 1151), (0, 1216, 1216)]
+    assert given[0] <= 22
+
+
 def test_state_holds_the_latest_balances_in_few_parts(spark, scratch_dir, monkeypatch):
     monkeypatch.setattr(STATE, "FULL_EVERY", 3)
     state = STATE.BatchState(scratch_dir, STATE.latest_balances)
