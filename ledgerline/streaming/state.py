@@ -19,6 +19,8 @@ from ledgerline.operators.scan import Measure, running
 RECORD_SOURCE = ["topic", "partition"]
 # Offsets of a topic partition that one task handles.
 OFFSETS_PER_BUCKET = 1 << 16
+# Neighbouring offsets that stay in one task while repeated records are dropped.
+OFFSETS_PER_BLOCK = 1 << 12
 # Batches between two full copies of a state.
 FULL_EVERY = 16
 
@@ -121,7 +123,9 @@ def offset_ranges(records: DataFrame) -> DataFrame:
 def new_records(records: DataFrame, seen: DataFrame | None) -> DataFrame:
     """Distinct records whose offset lies in none of the ranges ``seen``."""
     if seen is None:
-        return records.distinct()
+        # Copies meet by their offsets: no reading task collects all its records to find some, and neighbours stay together.
+        block = F.floor(F.col("offset") / OFFSETS_PER_BLOCK)
+        return records.withColumn("_block", block).repartition(*RECORD_SOURCE, "_block").distinct().drop("_block")
     columns = records.columns
     marks = seen.select(*[F.col(c) if c in RECORD_SOURCE else F.col("start").alias(c) if c == "offset"
                           else F.lit(None).cast(records.schema[c].dataType).alias(c) for c in columns], F.col("end").alias("_end"))

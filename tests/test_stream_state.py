@@ -47,6 +47,13 @@ def test_ranges_are_made_of_few_rows(spark, monkeypatch):
     assert given[0] <= 22
 
 
+def test_neighbouring_records_stay_in_one_task(spark):
+    batch = records(spark, range(0, 3000)).unionByName(records(spark, range(100, 200))).repartition(4)
+    fresh = STATE.new_records(batch, None).withColumn("task", F.spark_partition_id())
+    assert fresh.count() == 3000
+    assert fresh.select("task").distinct().count() == 1
+
+
 def test_state_holds_the_latest_balances_in_few_parts(spark, scratch_dir, monkeypatch):
     monkeypatch.setattr(STATE, "FULL_EVERY", 3)
     state = STATE.BatchState(scratch_dir, STATE.latest_balances)
