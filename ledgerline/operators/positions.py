@@ -22,7 +22,9 @@ from ledgerline.operators.scan import Measure, running, time_bucket
 from ledgerline.operators.trades import KIND_REQUEST
 
 # Default span of the buckets that split an instrument's history across tasks.
-DEFAULT_BUCKET_SECONDS = 60
+# Most instruments trade less than once a minute: shorter spans give a table of
+# buckets about as long as the trades.
+DEFAULT_BUCKET_SECONDS = 3600
 
 
 def wide(quantity: Column) -> Column:

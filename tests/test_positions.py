@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators import positions as POS
 from ledgerline.operators import trades as T
+from ledgerline.operators.scan import BUCKET
 
 BIG = 9007199254740993  # 2^53 + 1: would come back wrong through a float
 
@@ -90,6 +91,15 @@ def test_end_of_day(frames):
                     ("big", day): (1, BIG, BIG)}
 
 
+def test_a_quiet_instrument_has_few_buckets(spark):
+    """An instrument that trades once a minute is not cut into a bucket per trade."""
+    rows = [("t", 0, i, _t(60 * i), 0, "ala", 1) for i in range(120)]
+    deltas = spark.createDataFrame(rows, "topic string, partition int, offset bigint, ts timestamp, kind int, ticker string, qty bigint")
+    log = POS.wallet_changelog(deltas, keep_buckets=True)
+    assert log.select(BUCKET).distinct().count() == 2
+    assert [r.balance for r in log.orderBy("offset").collect()] == list(range(1, 121))
+
+
 def test_buckets_are_summed_before_they_are_shuffled(frames, capsys):
     """Only the rows themselves are dealt out; with copies to drop, the sums have to follow there."""
     POS.wallet_changelog(frames[0]).explain()
