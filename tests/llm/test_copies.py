@@ -103,6 +103,24 @@ def test_repeated_passages(make_documents, monkeypatch, keep_first, array_bytes)
     assert [bytes(got[i]) for i in range(len(texts))] == covered(texts, 100, keep_first)
 
 
+@pytest.mark.parametrize("frequent", [5, 1000])
+def test_frequent_passages_are_spread_over_tasks(spark, make_documents, monkeypatch, frequent):
+    monkeypatch.setattr(repeats, "FREQUENT", frequent)
+    # Made up for the test: one sentence over and over, and some passages that stand in two documents each.
+    passages = [" ".join(f"{i}x{j}" for j in range(40)) for i in range(20)]
+    texts = [f"{i} " + "The same sentence fills this page. " * 30 + passages[i % 20] for i in range(40)]
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        ranges = repeats.repeated_ranges(make_documents(*texts), 100, keep_first=False)
+        sizes = [r["count"] for r in ranges.groupBy(F.spark_partition_id()).count().collect()]
+        got = {r.doc_id: r.kept for r in repeats.remove_repeats(make_documents(*texts), 100, keep_first=False).collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert max(sizes) < sum(sizes) / 2
+    assert [bytes(got[i]) for i in range(len(texts))] == covered(texts, 100, keep_first=False)
+
+
 def test_repeated_passages_of_odd_rows(odd_documents, no_documents):
     got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans) for r in repeats.remove_repeats(odd_documents).collect()}
     assert got[1] == (0, 0, 0) and got[6][1] == 0 and got[10] == (50_000, 50_000, 1) and len(got) == len(ODD)
